@@ -37,12 +37,12 @@ def trimmed_length(text: Column) -> Column:
     """Characters left after removing leading and trailing Unicode whitespace.
 
     Both ends are measured with start-anchored matches (the tail on the reversed
-    string), which stays linear even for very long runs of blanks.
+    string), which stays linear even for very long runs of blanks. Null text gives null.
     """
     total = F.length(text)
     lead = F.length(F.regexp_extract(text, _LEADING_SPACE, 0))
     trail = F.length(F.regexp_extract(F.reverse(text), _LEADING_SPACE, 0))
-    return F.greatest(total - lead - trail, F.lit(0))
+    return F.when(text.isNotNull(), F.greatest(total - lead - trail, F.lit(0)))
 
 
 def is_scorable(text: Column) -> Column:
