@@ -16,6 +16,7 @@ so only seen pairs are joined, never the dense class x vocabulary grid.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -35,28 +36,29 @@ class TermBayesModel:
 
 
 def fit(train_tf: DataFrame, train: DataFrame, key: str = KEY, label: str = LABEL) -> TermBayesModel:
-    """Fit on (key, term, tf) rows and (key, label) rows of the training documents."""
-    labelled = train_tf.join(train.select(key, label), key)
-    class_terms = labelled.groupBy("term", label).agg(F.sum("tf").alias("n_cw"))
-    vocab = class_terms.select("term").distinct()
-    v = vocab.count()
+    """Fit on (key, label, term, tf) rows and the (key, label) rows of the training documents.
+
+    The (term, class) counts are persisted, as both the class totals and prediction
+    read them; the per-class table (K rows) and the vocabulary size are the only
+    values brought to the driver.
+    """
+    class_terms = train_tf.groupBy("term", label).agg(F.sum("tf").alias("n_cw")).persist()
     rows = train.groupBy(label).agg(F.count(F.lit(1)).alias("rows_c"))
     tokens = class_terms.groupBy(label).agg(F.sum("n_cw").alias("t_c"))
-    per_class = rows.join(tokens, label, "left").fillna(0, subset=["t_c"])
-    k = per_class.count()
-    if k > MAX_CLASSES:
-        raise ValueError(f"{k} classes exceed the supported {MAX_CLASSES}")
-    n = train.count()
-    stats = per_class.select(
-        label,
-        F.log((F.col("rows_c") + 1.0) / F.lit(float(n + k))).alias("prior"),
-        F.log(F.col("t_c") + F.lit(float(v))).alias("log_denominator"),
-    ).orderBy(label)
-    classes = [(r[0], r[1], r[2]) for r in stats.collect()]
+    per_class = rows.join(tokens, label, "left").limit(MAX_CLASSES + 1).collect()
+    if len(per_class) > MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} classes")
+    v = class_terms.select("term").distinct().count()
+    n = sum(r["rows_c"] for r in per_class)
+    k = len(per_class)
+    classes = sorted(
+        (r[label], math.log((r["rows_c"] + 1.0) / (n + k)), math.log((r["t_c"] or 0) + float(v)))
+        for r in per_class
+    )
     return TermBayesModel(
         class_terms=class_terms.select("term", label, F.log1p("n_cw").alias("log_count")),
         classes=classes,
-        vocabulary=vocab,
+        vocabulary=class_terms.select("term").distinct(),
     )
 
 

@@ -48,12 +48,16 @@ def with_terms(df: DataFrame, text_col: str = "lyrics") -> DataFrame:
     return stop_word_remover().transform(tokenize(df, text_col)).drop("tokens")
 
 
-def term_frequency(docs: DataFrame, key: str = KEY) -> DataFrame:
-    """(key, term, tf) for every term present in a document, empty term included."""
+def term_frequency(docs: DataFrame, key: str = KEY, carry: tuple[str, ...] = ()) -> DataFrame:
+    """(key, term, tf) for every term present in a document, empty term included.
+
+    Columns in ``carry`` (functions of the key, such as the class) are kept on every
+    row, which saves joining them back later.
+    """
     return (
-        with_terms(docs.select(key, "lyrics"))
-        .select(key, F.explode("terms").alias("term"))
-        .groupBy(key, "term")
+        with_terms(docs.select(key, *carry, "lyrics"))
+        .select(key, *carry, F.explode("terms").alias("term"))
+        .groupBy(key, *carry, "term")
         .agg(F.count(F.lit(1)).alias("tf"))
     )
 

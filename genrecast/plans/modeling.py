@@ -136,6 +136,24 @@ def save_load_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vote_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the three models agree on test rows, and the vote's accuracy in each case.
+
+    agreement is 'all_agree', 'two_agree' or 'all_differ' (where the tie rule decides).
+    """
+    pred = _ensemble_predictions(spark, data_dir)
+    g, lr, nb = F.col("gbt_pred"), F.col("lr_pred"), F.col("nb_pred")
+    agreement = (
+        F.when((g == lr) & (lr == nb), "all_agree")
+        .when((g == lr) | (lr == nb) | (g == nb), "two_agree")
+        .otherwise("all_differ")
+    )
+    return pred.groupBy(agreement.alias("agreement")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("vote_accuracy"),
+    )
+
+
 def train_weighted_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-vs-rest GBT trained with class-balancing row weights; test predictions."""
     t = trained(spark, data_dir)
@@ -163,4 +181,5 @@ __all__ = [
     "save_load_parity",
     "train_ensemble",
     "train_weighted_gbt",
+    "vote_agreement",
 ]

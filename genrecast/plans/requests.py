@@ -25,11 +25,20 @@ def first_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return req.first_arrivals(requests(spark, data_dir))
 
 
+_LOADED: dict[str, Ensemble] = {}
+
+
 def saved_ensemble(spark: SparkSession, data_dir: str) -> Ensemble:
-    """The ensemble trained on ``data_dir``'s songs, read back from where it was saved."""
+    """The ensemble trained on ``data_dir``'s songs, read back from where it was saved.
+
+    Reading the stored models is done once per saved location and session.
+    """
     t = trained(spark, data_dir)
     t.ensemble()
-    return Ensemble.load(t.root)
+    key = f"{spark.sparkContext.applicationId}:{t.root}"
+    if key not in _LOADED:
+        _LOADED[key] = Ensemble.load(t.root)
+    return _LOADED[key]
 
 
 def dedupe_requests(spark: SparkSession, data_dir: str) -> DataFrame:

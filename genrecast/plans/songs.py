@@ -280,7 +280,7 @@ def hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def nb_terms_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact-term naive Bayes fitted on train, predicted for test rows of known genres."""
     tr = train(spark, data_dir)
-    model = term_bayes.fit(terms.term_frequency(tr), tr)
+    model = term_bayes.fit(terms.term_frequency(tr, carry=("genre",)), tr)
     known = test(spark, data_dir).join(tr.select("genre").distinct(), "genre", "left_semi")
     pred = term_bayes.predict(model, terms.term_frequency(known), known)
     return known.select("song_id", "genre").join(pred, "song_id")
@@ -306,3 +306,9 @@ def prepare_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     from genrecast.plans.training import prepared
 
     return prepared(spark, data_dir).table
+
+
+def unseen_genre_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows whose genre never occurs in train: every model query leaves them out."""
+    train_genres = train(spark, data_dir).select("genre").distinct()
+    return test(spark, data_dir).join(train_genres, "genre", "left_anti").select("song_id", "genre")
