@@ -1,8 +1,9 @@
 """Cleaning of the raw song file and checks of its records.
 
 Repeated records carry the same ``song_id`` and identical values, so one row per
-``song_id`` is the same as one row per distinct record; deduplicating on the key
-shuffles a bigint instead of hashing whole lyrics.
+distinct record is one row per ``song_id``. Deduplicating whole rows keeps the
+aggregate hash-based (grouping keys only); counting per ``song_id`` needs the key
+alone.
 """
 
 from __future__ import annotations
@@ -16,6 +17,13 @@ from genrecast.operators.sizing import broadcast_bounded
 KEY = "song_id"
 
 
+def _present() -> F.Column:
+    """Lyrics and genre both present, written as plain null checks (not ``dropna``)
+    so that the Parquet scan receives them as pushed filters."""
+    return F.col("lyrics").isNotNull() & F.col("genre").isNotNull()
+
+
+
 def drop_duplicate_records(songs: DataFrame) -> DataFrame:
     """One row per distinct full record (all columns compared, nulls equal)."""
     return songs.dropDuplicates()
@@ -23,20 +31,17 @@ def drop_duplicate_records(songs: DataFrame) -> DataFrame:
 
 def select_lyrics_genre(songs: DataFrame) -> DataFrame:
     """Lyrics and genre of every row carrying both, repeats kept."""
-    return songs.select("lyrics", "genre").dropna(subset=["lyrics", "genre"])
+    return songs.select("lyrics", "genre").where(_present())
 
 
 def clean_songs(songs: DataFrame, key: str = KEY) -> DataFrame:
     """The training input: one row per record with lyrics and genre present.
 
-    Records are deduplicated first, then projected, then rows missing lyrics or genre
-    are dropped. Values stay exactly as stored.
+    Records are deduplicated first (whole rows, a hash aggregate on grouping keys
+    only), then projected, then rows missing lyrics or genre are dropped; the optimizer
+    moves that null filter below the aggregate. Values stay exactly as stored.
     """
-    return (
-        songs.dropDuplicates([key])
-        .select(key, "genre", "lyrics")
-        .dropna(subset=["lyrics", "genre"])
-    )
+    return songs.dropDuplicates().select(key, "genre", "lyrics").where(_present())
 
 
 def clean_by_text(clean: DataFrame, key: str = KEY) -> DataFrame:
