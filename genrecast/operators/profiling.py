@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from genrecast.operators.sizing import broadcast_bounded
+from genrecast.operators.sizing import small_table
 
 LABEL = "genre"
 
@@ -53,7 +53,8 @@ def class_profile(train: DataFrame, label: str = LABEL) -> DataFrame:
 
 def attach_class_weights(train: DataFrame, label: str = LABEL) -> DataFrame:
     """Every training row with its class weight (broadcast join of the K-row table)."""
-    weights = broadcast_bounded(class_weights(train, label).select(label, "weight"))
+    spark = train.sparkSession
+    weights = small_table(spark, class_weights(train, label).select(label, "weight"))
     return train.join(weights, label, "left")
 
 
@@ -62,18 +63,24 @@ def length_histogram(spark: SparkSession, train: DataFrame, bins: int = 30) -> D
 
     Bin b = min(floor((len - lo) * bins / (hi - lo)), bins - 1), in integer arithmetic;
     when all lengths are equal every row is in bin 0. Empty bins are reported with 0.
+    The data is read once: rows are counted per distinct length, and the range and
+    the bins come from that small table.
     """
-    length = F.length("lyrics")
-    lo, hi = train.agg(F.min(length), F.max(length)).first()
+    per_length = (
+        train.groupBy(F.length("lyrics").cast("bigint").alias("len"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .cache()
+    )
+    lo, hi = per_length.agg(F.min("len"), F.max("len")).first()
     if lo is None:
         lo = hi = 0
     span = hi - lo
     if span == 0:
         bin_of = F.lit(0)
     else:
-        exact = F.expr(f"(cast(length(lyrics) as bigint) - {lo}) * {bins} div {span}")
+        exact = F.expr(f"(len - {lo}) * {bins} div {span}")
         bin_of = F.least(exact, F.lit(bins - 1)).cast("int")
-    counts = train.groupBy(bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    counts = per_length.groupBy(bin_of.alias("bin")).agg(F.sum("n").alias("n"))
     all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return (
         all_bins.join(F.broadcast(counts), "bin", "left")

@@ -37,11 +37,17 @@ def split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splitting.train_rows(split(spark, data_dir))
+    """Train side of the prepared split (written once per dataset and session)."""
+    from genrecast.plans.training import prepared
+
+    return prepared(spark, data_dir).train
 
 
 def test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splitting.test_rows(split(spark, data_dir))
+    """Test side of the prepared split."""
+    from genrecast.plans.training import prepared
+
+    return prepared(spark, data_dir).test
 
 
 # --- reading and cleaning -------------------------------------------------------
@@ -134,7 +140,9 @@ def random_split_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splitting.split_leakage(split(spark, data_dir))
+    from genrecast.plans.training import prepared
+
+    return splitting.split_leakage(prepared(spark, data_dir).table)
 
 
 # --- class profile ---------------------------------------------------------------
