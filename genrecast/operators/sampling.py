@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -74,3 +76,8 @@ def undersample_sampled(train: DataFrame, key: str = KEY, label: str = LABEL, se
     n_min = min(counts.values())
     fractions = {g: (1.0 if n == n_min else n_min / n) for g, n in counts.items()}
     return train.sampleBy(label, fractions, seed).select(key, label)
+
+
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Rows of every frame (union all, matched by column name)."""
+    return functools.reduce(DataFrame.unionByName, frames)

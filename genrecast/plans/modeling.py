@@ -22,6 +22,7 @@ from genrecast.operators.models import (
     nb_likelihoods as _nb_likelihoods,
 )
 from genrecast.operators.profiling import attach_class_weights
+from genrecast.operators.sampling import union_all
 from genrecast.plans.training import Ensemble, log_vote_f1, trained
 from genrecast.session import fresh_dir
 from genrecast.sources import artifacts
@@ -111,10 +112,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for name, col in (("lr", "lr_pred"), ("nb", "nb_pred"), ("rf", "rf_pred"), ("gbt", "gbt_pred"), ("vote", "prediction")):
         parts.append(weighted_f1(df, "label", col).select(F.lit(name).alias("model"), "f1"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def save_load_parity(spark: SparkSession, data_dir: str) -> DataFrame:

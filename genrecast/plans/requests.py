@@ -41,6 +41,16 @@ def saved_ensemble(spark: SparkSession, data_dir: str) -> Ensemble:
     return _LOADED[key]
 
 
+def score_texts(spark: SparkSession, ensemble: Ensemble, texts: list[str]) -> DataFrame:
+    """Answers for lyrics given in memory (e.g. one form submission), one row per text.
+
+    Texts failing the length rule get the error message, as scoring requests do.
+    """
+    rows = [(i, t) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "request_id long, lyrics string")
+    return answers(req.with_error(df), ensemble.text_model, ensemble.gbt, ensemble.lr, ensemble.nb, ensemble.labels)
+
+
 def dedupe_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_requests(spark, data_dir).select(
         "request_id", "client_id", "channel", "sent_at", "first_arrived_at", "lyrics", "n_deliveries"

@@ -47,6 +47,16 @@ class Prepared:
     path: str
     table: DataFrame
 
+    @property
+    def train_path(self) -> str:
+        """The train table: the ``is_train=true`` folder of the written split."""
+        return f"{self.path}/is_train=true"
+
+    @property
+    def test_path(self) -> str:
+        """The test table: the ``is_train=false`` folder of the written split."""
+        return f"{self.path}/is_train=false"
+
     @property
     def train(self) -> DataFrame:
         return self.table.where(F.col("is_train")).drop("is_train")
@@ -57,7 +67,11 @@ class Prepared:
 
 
 def prepare(spark: SparkSession, songs_path: str, out_dir: str) -> Prepared:
-    """Read, clean, split and write the song file; log counts after cleaning and per side."""
+    """Read, clean, split and write the song file; log counts after cleaning and per side.
+
+    The split is written in one pass as a table partitioned by side, so the train and
+    the test table are its two folders (see ``Prepared.train_path``/``test_path``).
+    """
     split = hash_split(clean_songs(read_songs(spark, songs_path))).drop("bucket")
     split.write.mode("errorifexists").partitionBy("is_train").parquet(out_dir)
     table = spark.read.schema(PREPARED_SCHEMA).parquet(out_dir)
