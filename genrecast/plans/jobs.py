@@ -1,11 +1,12 @@
-"""Command-line jobs for spark-submit: prepare, train, score, stream.
+"""Command-line jobs: prepare, train, score, stream.
 
-    spark-submit -m genrecast.plans.jobs prepare --songs S --out DIR
-    spark-submit -m genrecast.plans.jobs train   --prepared DIR --out MODELS
-    spark-submit -m genrecast.plans.jobs score   --models MODELS --requests R --out DIR
-    spark-submit -m genrecast.plans.jobs stream  --models MODELS --source FOLDER --out DIR
+    spark-submit --py-files genrecast.zip genrecast/plans/jobs.py prepare --songs S --out DIR
+    spark-submit --py-files genrecast.zip genrecast/plans/jobs.py train --prepared DIR --out MODELS
+    spark-submit --py-files genrecast.zip genrecast/plans/jobs.py score --models MODELS --requests R --out DIR
+    spark-submit --py-files genrecast.zip genrecast/plans/jobs.py stream --models MODELS --source FOLDER --out DIR
 
-Every path is an argument; intermediate state (checkpoints) lives under the output.
+(``python -m genrecast.plans.jobs ...`` does the same with a local session.) Every
+path is an argument; streaming progress lives under the stream's output folder.
 """
 
 from __future__ import annotations

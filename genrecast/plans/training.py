@@ -3,10 +3,9 @@
 ``prepare`` cleans and splits the raw song file and writes the result as a Parquet
 table partitioned by side, in the cluster's shared folder; later stages read that
 table back, so their lineage starts at a written table and survives lost executors.
-``fit`` fits the feature stages on the train side, writes the training vectors,
-trains the three ensemble models and saves every fitted object. Both results are
-memoised per (application, input, settings) so the many queries over one dataset
-fit once.
+``Trained`` fits the feature stages on the train side, writes the training vectors
+and trains each model on first use, saving every fitted object. Both are memoised
+per (application, input, settings), so the many queries over one dataset fit once.
 """
 
 from __future__ import annotations
