@@ -42,10 +42,14 @@ class ModelParams:
     nb_smoothing: float = 1.0
     rf_trees: int = 20
     rf_depth: int = 5
-    parallelism: int = 8
+    # Binary one-vs-rest fits run at once; None means one thread per class.
+    parallelism: int | None = None
 
 
-def fit_gbt_ovr(train: DataFrame, p: ModelParams, weight_col: str | None = None) -> OneVsRestModel:
+def fit_gbt_ovr(
+    train: DataFrame, p: ModelParams, weight_col: str | None = None, num_classes: int | None = None
+) -> OneVsRestModel:
+    """One binary GBT per class, fitted concurrently (each fit is itself distributed)."""
     gbt = GBTClassifier(
         featuresCol="features",
         labelCol="label",
@@ -55,7 +59,8 @@ def fit_gbt_ovr(train: DataFrame, p: ModelParams, weight_col: str | None = None)
         lossType="logistic",
         seed=p.seed,
     )
-    ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol="label", parallelism=p.parallelism)
+    threads = p.parallelism or num_classes or 8
+    ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol="label", parallelism=threads)
     if weight_col:
         ovr.setWeightCol(weight_col)
     return ovr.fit(train)

@@ -44,7 +44,7 @@ def run_train(spark: SparkSession, prepared_dir: str, out: str, params: ModelPar
     vectors = spark.read.parquet(vectors_path).persist()
     ens = Ensemble(
         features=features,
-        gbt=fit_gbt_ovr(vectors, params),
+        gbt=fit_gbt_ovr(vectors, params, num_classes=len(features.stages[0].labels)),
         lr=fit_lr(vectors, params),
         nb=fit_nb(vectors, params),
         root=out,

@@ -156,7 +156,7 @@ def train_weighted_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-vs-rest GBT trained with class-balancing row weights; test predictions."""
     t = trained(spark, data_dir)
     weighted = attach_class_weights(t.train_vectors, "label")
-    model = fit_gbt_ovr(weighted, t.params, weight_col="weight")
+    model = fit_gbt_ovr(weighted, t.params, weight_col="weight", num_classes=len(t.labels))
     artifacts.save(model, fresh_dir(spark, "weighted_gbt"), "gbt")
     pred = add_ovr_prediction(t.test_vectors(), model, "prediction").select("song_id", "label", "prediction")
     f1 = weighted_f1(pred, "label", "prediction").first()["f1"]

@@ -175,7 +175,8 @@ class Trained:
 
     @property
     def gbt(self):
-        return self._model("gbt", fit_gbt_ovr)
+        k = len(self.labels)
+        return self._model("gbt", lambda v, p: fit_gbt_ovr(v, p, num_classes=k))
 
     @property
     def lr(self):
