@@ -29,8 +29,8 @@ from genrecast.streaming import scoring_stream
 log = logging.getLogger("genrecast")
 
 
-def run_prepare(spark: SparkSession, songs: str, out: str) -> None:
-    prepare(spark, songs, out)
+def run_prepare(spark: SparkSession, songs: str, out: str, fmt: str = "parquet") -> None:
+    prepare(spark, songs, out, fmt)
 
 
 def run_train(spark: SparkSession, prepared_dir: str, out: str, params: ModelParams = ModelParams()) -> Ensemble:
@@ -79,6 +79,7 @@ def main(argv: list[str] | None = None) -> None:
     a = sub.add_parser("prepare")
     a.add_argument("--songs", required=True)
     a.add_argument("--out", required=True)
+    a.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     b = sub.add_parser("train")
     b.add_argument("--prepared", required=True)
     b.add_argument("--out", required=True)
@@ -93,7 +94,7 @@ def main(argv: list[str] | None = None) -> None:
     args = p.parse_args(argv)
     spark = SparkSession.builder.appName(f"genrecast-{args.job}").getOrCreate()
     if args.job == "prepare":
-        run_prepare(spark, args.songs, args.out)
+        run_prepare(spark, args.songs, args.out, args.format)
     elif args.job == "train":
         run_train(spark, args.prepared, args.out)
     elif args.job == "score":

@@ -65,13 +65,13 @@ class Prepared:
         return self.table.where(~F.col("is_train")).drop("is_train")
 
 
-def prepare(spark: SparkSession, songs_path: str, out_dir: str) -> Prepared:
+def prepare(spark: SparkSession, songs_path: str, out_dir: str, fmt: str = "parquet") -> Prepared:
     """Read, clean, split and write the song file; log counts after cleaning and per side.
 
     The split is written in one pass as a table partitioned by side, so the train and
     the test table are its two folders (see ``Prepared.train_path``/``test_path``).
     """
-    split = hash_split(clean_songs(read_songs(spark, songs_path))).drop("bucket")
+    split = hash_split(clean_songs(read_songs(spark, songs_path, fmt))).drop("bucket")
     split.write.mode("errorifexists").partitionBy("is_train").parquet(out_dir)
     table = spark.read.schema(PREPARED_SCHEMA).parquet(out_dir)
     counts = {r["is_train"]: r["n"] for r in table.groupBy("is_train").agg(F.count(F.lit(1)).alias("n")).collect()}

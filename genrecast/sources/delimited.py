@@ -1,9 +1,10 @@
-"""Delimited text (CSV) with a header that round-trips every string exactly.
+"""Delimited text (CSV) with a header that round-trips every value exactly.
 
-Every field is quoted and quotes are escaped by doubling, so embedded line breaks,
-CR, commas, quotes, backslashes and outer spaces survive; reading uses multi-line
-records and a declared schema, and no text is read back as null, so an empty string
-stays empty.
+Fields holding separators, quotes or line breaks are quoted, quotes are escaped by
+doubling, and outer spaces are kept, so line breaks, CR, commas, quotes, backslashes
+and blanks survive. A null is an empty unquoted field and an empty string is a
+quoted ``""``; reading uses multi-line records, a declared schema and no null
+marker, so the two stay apart.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ def write_delimited(df: DataFrame, path: str) -> None:
     (
         df.write.mode("errorifexists")
         .options(**_COMMON)
-        .option("quoteAll", True)
+        .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from genrecast.sources import schemas
+from genrecast.sources.delimited import read_delimited
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -12,8 +13,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_songs(spark: SparkSession, path: str) -> DataFrame:
-    """Raw song records, typed by the declared schema (no inference pass)."""
+def read_songs(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Raw song records, typed by the declared schema (no inference pass).
+
+    ``fmt`` is "parquet" or "csv" (a header line; multi-line quoted fields).
+    """
+    if fmt == "csv":
+        return read_delimited(spark, path, schemas.SONGS)
     return spark.read.schema(schemas.SONGS).parquet(path)
 
 
