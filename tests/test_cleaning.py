@@ -78,7 +78,7 @@ def test_delimited_round_trip_is_exact(spark, scratch):
     # Made-up values that break naive CSV settings.
     values = [
         "line\nbreak", 'quote " and, comma', "  outer  ", "", " ", "back\\slash",
-        "cr\r\nlf\rcr", "nb sp é\t", '""', "\\N", "trail\n", "null",
+        "cr\r\nlf\rcr", "nb sp é\t", '""', "\\N", "trail\n", "null", None, "\t lead tab",
     ]
     rows = [(i, f" g{i} ", v) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, schemas.CLEAN_SONGS)
