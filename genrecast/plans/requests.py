@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from genrecast.functions.text import is_scorable
 from genrecast.operators import requests as req
@@ -90,3 +91,32 @@ def classify_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_response_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return response_json(classify_requests(spark, data_dir))
+
+
+def request_channel_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and rejections per channel (null channel kept as its own row).
+
+    Shows which senders send lyrics too short to score; one partial aggregation.
+    """
+    judged = req.validate(first_requests(spark, data_dir))
+    return judged.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count(F.when(~F.col("is_valid"), 1)).alias("n_rejected"),
+        F.avg((~F.col("is_valid")).cast("double")).alias("reject_share"),
+    )
+
+
+def genre_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each predicted genre among the scored requests of each day of sent_at.
+
+    Watches the scored traffic move away from the training mix. The share window runs
+    over the aggregated (day, genre) rows, at most one per genre per day.
+    """
+    ens = saved_ensemble(spark, data_dir)
+    valid = first_requests(spark, data_dir).where(is_scorable(F.col("lyrics")))
+    scored = score_text(
+        valid.select("request_id", F.to_date("sent_at").alias("day"), "lyrics"),
+        ens.text_model, ens.gbt, ens.lr, ens.nb, ens.labels,
+    )
+    per_day = scored.groupBy("day", "genre_prediction").agg(F.count(F.lit(1)).alias("n"))
+    return per_day.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("day")))

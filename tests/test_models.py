@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
-from genrecast.operators.evaluation import weighted_f1
+from genrecast.operators.evaluation import majority_baseline_f1, weighted_f1
 from genrecast.operators.models import add_ovr_prediction, nb_likelihoods
 from genrecast.operators.scoring import score_text
 from genrecast.plans import modeling, requests, songs
@@ -78,11 +78,14 @@ def test_ensemble_laws(spark, sf_small, fitted):
         assert r.genre_prediction == fitted.labels[int(r.prediction)]
 
 
-def test_compare_models_beats_majority_label(spark, sf_small):
+def test_compare_models_beats_majority_label(spark, sf_small, fitted):
     rows = {r.model: r.f1 for r in modeling.compare_models(spark, sf_small).collect()}
     assert set(rows) == {"lr", "nb", "rf", "gbt", "vote"}
     assert all(0.0 <= f <= 1.0 for f in rows.values())
-    assert rows["vote"] > 0.5
+    floor = majority_baseline_f1(fitted.test_vectors(), 0.0)
+    for model in ("lr", "nb", "gbt", "vote"):
+        assert rows[model] > floor
+    assert rows["rf"] >= floor
 
 
 def test_save_load_parity(spark, sf_small):
