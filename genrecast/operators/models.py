@@ -42,7 +42,8 @@ class ModelParams:
     nb_smoothing: float = 1.0
     rf_trees: int = 20
     rf_depth: int = 5
-    # Binary one-vs-rest fits run at once; None means one thread per class.
+    # Binary one-vs-rest fits run at once; None means one per class, capped at the
+    # cluster's cores (each fit caches its binned rows, so more would only add memory).
     parallelism: int | None = None
 
 
@@ -59,7 +60,8 @@ def fit_gbt_ovr(
         lossType="logistic",
         seed=p.seed,
     )
-    threads = p.parallelism or num_classes or 8
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    threads = p.parallelism or max(1, min(num_classes or cores, cores))
     ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol="label", parallelism=threads)
     if weight_col:
         ovr.setWeightCol(weight_col)
