@@ -42,11 +42,23 @@ class ModelParams:
     nb_smoothing: float = 1.0
     rf_trees: int = 20
     rf_depth: int = 5
-    # Binary one-vs-rest fits run at once; None means one per class, capped at the
-    # cluster's cores (each fit caches its binned rows, so more would only add memory).
+    # Binary one-vs-rest fits run at once; None sizes it from cores and partitions.
     parallelism: int | None = None
 
 
+def ovr_threads(train: DataFrame, num_classes: int | None) -> int:
+    """How many binary fits to run at once: about four tasks in flight per core.
+
+    Each binary fit already runs one task per partition of its input and caches its
+    binned rows, so a well-partitioned input needs few concurrent fits, while a
+    small one-partition input keeps every core busy only with many.
+    """
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, train.rdd.getNumPartitions())
+    wanted = max(1, round(4 * cores / parts))
+    return min(wanted, num_classes) if num_classes else wanted
+
+
 def fit_gbt_ovr(
     train: DataFrame, p: ModelParams, weight_col: str | None = None, num_classes: int | None = None
 ) -> OneVsRestModel:
@@ -60,8 +72,7 @@ def fit_gbt_ovr(
         lossType="logistic",
         seed=p.seed,
     )
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    threads = p.parallelism or max(1, min(num_classes or cores, cores))
+    threads = p.parallelism or ovr_threads(train, num_classes)
     ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol="label", parallelism=threads)
     if weight_col:
         ovr.setWeightCol(weight_col)
