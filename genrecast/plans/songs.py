@@ -126,11 +126,11 @@ def random_split_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_split_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original preparation's split: dedup full rows, keep (lyrics, genre), drop
-    nulls, then ``randomSplit([0.8, 0.2], 42)`` on those two columns.
+    """The seeded split of the two-column preparation: dedup full rows, keep
+    (lyrics, genre), drop nulls, then ``randomSplit([0.8, 0.2], 42)`` on those columns.
 
-    Rows match the original assignment only under the same partition layout; the
-    keyed hash split is the layout-independent alternative.
+    ``randomSplit`` assigns rows by partition, so the assignment repeats only under
+    the same partition layout; the keyed hash split is the layout-independent one.
     """
     pairs = cleaning.select_lyrics_genre(cleaning.drop_duplicate_records(songs(spark, data_dir)))
     return splitting.random_split(pairs)
