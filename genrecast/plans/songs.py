@@ -280,11 +280,23 @@ def hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- exact-term naive Bayes --------------------------------------------------------
 
 
+_TERM_MODELS: dict[tuple, term_bayes.TermBayesModel] = {}
+
+
+def term_model(spark: SparkSession, data_dir: str) -> term_bayes.TermBayesModel:
+    """Exact-term naive Bayes fitted on the train side, once per prepared dataset."""
+    key = (spark.sparkContext.applicationId, prepared(spark, data_dir).path)
+    if key not in _TERM_MODELS:
+        tr = train(spark, data_dir)
+        _TERM_MODELS[key] = term_bayes.fit(terms.term_frequency(tr, carry=("genre",)), tr)
+    return _TERM_MODELS[key]
+
+
 def nb_terms_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact-term naive Bayes fitted on train, predicted for test rows of known genres."""
-    tr = train(spark, data_dir)
-    model = term_bayes.fit(terms.term_frequency(tr, carry=("genre",)), tr)
-    known = test(spark, data_dir).join(tr.select("genre").distinct(), "genre", "left_semi")
+    model = term_model(spark, data_dir)
+    known_genres = [g for g, _, _ in model.classes]
+    known = test(spark, data_dir).where(F.col("genre").isin(known_genres))
     pred = term_bayes.predict(model, terms.term_frequency(known), known)
     return known.select("song_id", "genre").join(pred, "song_id")
 
