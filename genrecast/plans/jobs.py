@@ -68,8 +68,7 @@ def run_score(spark: SparkSession, models: str, requests_path: str, out: str) ->
 def run_stream(spark: SparkSession, models: str, source: str, out: str) -> None:
     ens = Ensemble.load(models)
     outputs = scoring_stream.StreamOutputs(out)
-    scoring_stream.run_accepted(spark, source, outputs, ens)
-    scoring_stream.run_rejects(spark, source, outputs)
+    scoring_stream.run_scoring(spark, source, outputs, ens)
 
 
 def main(argv: list[str] | None = None) -> None:
