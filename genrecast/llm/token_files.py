@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, islice
 
 import numpy as np
@@ -85,6 +86,12 @@ class Encoder:
         return flat, np.add.reduceat(length, np.cumsum(n) - n)
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str, end_id: int) -> Encoder:
+    """One encoder per Python worker, so that later tasks know the pieces of earlier ones."""
+    return Encoder(tokenizer_json, end_id)
+
+
 def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """(ids in rank order, control bytes, data bytes) of unsigned 32-bit ``ids``."""
     values, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)
@@ -122,7 +129,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
         tokenizer = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, count = Encoder(tokenizer, end_id), TaskContext.get().partitionId(), 0
+        encoder, part, count = _encoder(tokenizer, end_id), TaskContext.get().partitionId(), 0
         for batch in batches:
             size = np.cumsum(pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
             cuts = np.flatnonzero(np.diff(size // BLOCK_CHARS, append=-1)) + 1
