@@ -1,24 +1,13 @@
-"""Sparse parts of ML vectors as plain arrays.
-
-A vector column is serialised to its JSON struct form on the JVM and parsed back into
-``indices`` and ``values`` arrays. Dense vectors get the indices ``0..size-1``.
-"""
+"""Sparse parts of ML vectors as plain arrays; dense vectors get the indices ``0..size-1``."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_VECTOR_JSON = (
-    "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
-)
-
 
 def vector_parts(vector: Column) -> Column:
     """struct(indices array<int>, values array<double>) of a vector column."""
-    v = F.from_json(F.to_json(F.struct(vector.alias("v"))), _VECTOR_JSON)["v"]
-    dense_idx = F.sequence(F.lit(0), F.size(v["values"]) - 1)
-    indices = F.when(v["type"] == 0, v["indices"]).otherwise(
-        F.when(F.size(v["values"]) > 0, dense_idx).otherwise(F.array().cast("array<int>"))
-    )
-    return F.struct(indices.alias("indices"), v["values"].alias("values"))
+    v = F.unwrap_udt(vector)
+    dense = F.transform(v["values"], lambda _, i: i)
+    return F.struct(F.when(v["type"] == 0, v["indices"]).otherwise(dense).alias("indices"), v["values"].alias("values"))

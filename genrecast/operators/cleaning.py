@@ -44,6 +44,11 @@ def clean_songs(songs: DataFrame, key: str = KEY) -> DataFrame:
     return songs.dropDuplicates().select(key, "genre", "lyrics").where(_present())
 
 
+def clean_ids(songs: DataFrame, key: str = KEY) -> DataFrame:
+    """The keys of :func:`clean_songs`, without carrying any text through a shuffle."""
+    return songs.where(_present()).select(key).distinct()
+
+
 def clean_by_text(clean: DataFrame, key: str = KEY) -> DataFrame:
     """One row per distinct (lyrics, genre) pair, its lowest key and its record count."""
     return clean.groupBy("lyrics", "genre").agg(
@@ -58,7 +63,7 @@ def cleaned_count(songs: DataFrame, key: str = KEY) -> DataFrame:
         F.max(F.col("lyrics").isNotNull() & F.col("genre").isNotNull()).alias("usable"),
     )
     return per_record.agg(
-        F.sum("copies").cast("bigint").alias("n_raw"),
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("n_raw"),
         F.count(F.lit(1)).cast("bigint").alias("n_distinct"),
         F.count(F.when(F.col("usable"), 1)).cast("bigint").alias("n_clean"),
     )

@@ -162,7 +162,7 @@ def nb_likelihoods(spark: SparkSession, train: DataFrame, num_slots: int = NUM_S
 
 
 def lr_coefficients(spark: SparkSession, model: LogisticRegressionModel, labels: list[str]) -> DataFrame:
-    """Non-zero coefficients per (label, slot) plus each label's intercept.
+    """The coefficient of every (label, slot) with the label's intercept.
 
     The matrix is the fitted model's state (labels x slots), not data-sized.
     """
@@ -170,7 +170,7 @@ def lr_coefficients(spark: SparkSession, model: LogisticRegressionModel, labels:
     intercepts = model.interceptVector.toArray()
     rows = []
     for k in range(coef.shape[0]):
-        for j in coef[k].nonzero()[0]:
+        for j in range(coef.shape[1]):
             rows.append((float(k), labels[k], int(j), float(coef[k, j]), float(intercepts[k])))
     return spark.createDataFrame(
         rows, "label double, genre string, slot int, coefficient double, intercept double"

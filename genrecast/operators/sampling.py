@@ -69,13 +69,17 @@ def undersample_exact(
 
 
 def undersample_sampled(train: DataFrame, key: str = KEY, label: str = LABEL, seed: int = 42) -> DataFrame:
-    """Keep each row of class c with probability n_min / n_c (smallest class kept whole)."""
-    counts = {r[label]: r["n_songs"] for r in class_counts(train, label).collect()}
-    if not counts:
-        return train.select(key, label)
-    n_min = min(counts.values())
-    fractions = {g: (1.0 if n == n_min else n_min / n) for g, n in counts.items()}
-    return train.sampleBy(label, fractions, seed).select(key, label)
+    """Keep each row of class c with probability n_min / n_c (smallest class kept whole).
+
+    A seeded hash of the key decides, so neither row order nor partitioning matters.
+    """
+    counts = class_counts(train, label)
+    rates = counts.crossJoin(F.broadcast(counts.agg(F.min("n_songs").alias("_least")))).select(
+        F.col(label).alias("_class"), (F.col("_least") / F.col("n_songs")).alias("_rate")
+    )
+    draw = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(2**53)) / F.lit(float(2**53))
+    joined = train.join(broadcast_bounded(rates), F.col(label) == F.col("_class"))
+    return joined.where(draw < F.col("_rate")).select(key, label)
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ is a narrow, shuffle-free stage after the feature stages.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genrecast.functions.text import REJECT_MESSAGE
@@ -62,15 +62,13 @@ def answers(
     )
 
 
+def response_text() -> Column:
+    """The JSON response of an answer: genres with per-model votes, or an error."""
+    votes = F.struct("gradient_boosted_trees", "logistic_regression", "naive_bayes").alias("individual_predictions")
+    ok = F.to_json(F.struct(F.col("ensemble_prediction"), votes))
+    return F.when(F.col("error").isNull(), ok).otherwise(F.to_json(F.struct(F.lit(REJECT_MESSAGE).alias("error"))))
+
+
 def response_json(answered: DataFrame, key: str = "request_id") -> DataFrame:
-    """The JSON response text of each answer: genres with per-model votes, or an error."""
-    ok = F.to_json(
-        F.struct(
-            F.col("ensemble_prediction"),
-            F.struct("gradient_boosted_trees", "logistic_regression", "naive_bayes").alias(
-                "individual_predictions"
-            ),
-        )
-    )
-    err = F.to_json(F.struct(F.lit(REJECT_MESSAGE).alias("error")))
-    return answered.select(key, F.when(F.col("error").isNull(), ok).otherwise(err).alias("response"))
+    """The key and JSON response of each answer."""
+    return answered.select(key, response_text().alias("response"))

@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 
 KEY = "song_id"
 LABEL = "genre"
-# Classes are scored as one array per document; a larger class table is refused.
-MAX_CLASSES = 100_000
 
 
 @dataclass
@@ -45,9 +43,7 @@ def fit(train_tf: DataFrame, train: DataFrame, key: str = KEY, label: str = LABE
     class_terms = train_tf.groupBy("term", label).agg(F.sum("tf").alias("n_cw")).persist()
     rows = train.groupBy(label).agg(F.count(F.lit(1)).alias("rows_c"))
     tokens = class_terms.groupBy(label).agg(F.sum("n_cw").alias("t_c"))
-    per_class = rows.join(tokens, label, "left").limit(MAX_CLASSES + 1).collect()
-    if len(per_class) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
+    per_class = rows.join(tokens, label, "left").collect()
     v = class_terms.select("term").distinct().count()
     n = sum(r["rows_c"] for r in per_class)
     k = len(per_class)
@@ -68,7 +64,7 @@ def _class_array(model: TermBayesModel) -> Column:
             F.struct(F.lit(g).alias("c"), F.lit(p).alias("prior"), F.lit(d).alias("log_den"))
             for g, p, d in model.classes
         ]
-    )
+    ).cast("array<struct<c:string,prior:double,log_den:double>>")
 
 
 def predict(

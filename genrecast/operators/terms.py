@@ -56,7 +56,8 @@ def term_frequency(docs: DataFrame, key: str = KEY, carry: tuple[str, ...] = ())
     """
     return (
         with_terms(docs.select(key, *carry, "lyrics"))
-        .select(key, *carry, F.explode("terms").alias("term"))
+        .select(key, *carry, F.explode_outer("terms").alias("term"))
+        .where(F.col("term").isNotNull())
         .groupBy(key, *carry, "term")
         .agg(F.count(F.lit(1)).alias("tf"))
     )
@@ -89,7 +90,7 @@ def top_terms(docs: DataFrame, label: str = "genre", k: int = 10) -> DataFrame:
     """
     counts = (
         with_terms(docs.select(label, "lyrics"))
-        .select(label, F.explode("terms").alias("term"))
+        .select(label, F.explode_outer("terms").alias("term"))
         .where(F.col("term") != "")
         .groupBy(label, "term")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -102,33 +103,11 @@ def top_terms(docs: DataFrame, label: str = "genre", k: int = 10) -> DataFrame:
     )
 
 
-def distinct_terms_estimate(
-    docs: DataFrame, label: str = "genre", rsd: float = 0.01, exact_below: int = 1_000
-) -> DataFrame:
-    """Distinct non-empty terms per class, estimated with HyperLogLog++.
-
-    Classes whose estimate is under ``exact_below`` are counted exactly, so small
-    vocabularies carry no estimation error.
-    """
-    terms = (
-        with_terms(docs.select(label, "lyrics"))
-        .select(label, F.explode("terms").alias("term"))
-        .where(F.col("term") != "")
-    )
-    estimate = terms.groupBy(label).agg(
-        F.approx_count_distinct("term", rsd).alias("n_terms_approx")
-    ).cache()
-    small = [r[label] for r in estimate.where(F.col("n_terms_approx") < exact_below).select(label).collect()]
-    if not small:
-        return estimate
-    exact = (
-        terms.where(F.col(label).isin(small))
-        .groupBy(label)
-        .agg(F.countDistinct("term").alias("n_exact"))
-    )
-    return estimate.join(exact, label, "left").select(
-        label, F.coalesce("n_exact", "n_terms_approx").cast("bigint").alias("n_terms_approx")
-    )
+def distinct_terms_estimate(docs: DataFrame, label: str = "genre") -> DataFrame:
+    """Distinct non-empty terms per class, estimated with a HyperLogLog sketch of 2**15 registers."""
+    terms = with_terms(docs.select(label, "lyrics")).select(label, F.explode_outer("terms").alias("term"))
+    sketch = F.hll_sketch_agg("term", F.lit(15))
+    return terms.where(F.col("term") != "").groupBy(label).agg(F.hll_sketch_estimate(sketch).alias("n_terms_approx"))
 
 
 def hashed_term_frequency(docs: DataFrame, key: str = KEY, num_slots: int = NUM_SLOTS) -> DataFrame:

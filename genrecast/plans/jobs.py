@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from genrecast.operators import requests as req
 from genrecast.operators.features import feature_pipeline
 from genrecast.operators.models import ModelParams, fit_gbt_ovr, fit_lr, fit_nb
-from genrecast.operators.scoring import answers, response_json
+from genrecast.operators.scoring import answers, response_text
 from genrecast.plans.training import PREPARED_SCHEMA, Ensemble, log_vote_f1, prepare
 from genrecast.sources import artifacts
 from genrecast.sources.tables import read_requests
@@ -62,7 +62,7 @@ def run_score(spark: SparkSession, models: str, requests_path: str, out: str) ->
     ens = Ensemble.load(models)
     judged = req.with_error(req.first_arrivals(read_requests(spark, requests_path)))
     answered = answers(judged, ens.text_model, ens.gbt, ens.lr, ens.nb, ens.labels)
-    answered.join(response_json(answered), "request_id").write.mode("errorifexists").parquet(out)
+    answered.withColumn("response", response_text()).write.mode("errorifexists").parquet(out)
 
 
 def run_stream(spark: SparkSession, models: str, source: str, out: str) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from genrecast.functions.text import is_scorable
+from genrecast.operators import drift
 from genrecast.operators import requests as req
 from genrecast.operators.features import as_arrays
 from genrecast.operators.scoring import answers, response_json, score_text
@@ -106,17 +107,36 @@ def request_channel_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _dated_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """request_id, day (of sent_at) and genre_prediction of every scorable request."""
+    ens = saved_ensemble(spark, data_dir)
+    valid = first_requests(spark, data_dir).where(is_scorable(F.col("lyrics")))
+    dated = valid.select("request_id", F.to_date("sent_at").alias("day"), "lyrics")
+    scored = score_text(dated, ens.text_model, ens.gbt, ens.lr, ens.nb, ens.labels)
+    return scored.select("request_id", "day", "genre_prediction")
+
+
 def genre_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each predicted genre among the scored requests of each day of sent_at.
 
     Watches the scored traffic move away from the training mix. The share window runs
     over the aggregated (day, genre) rows, at most one per genre per day.
     """
-    ens = saved_ensemble(spark, data_dir)
-    valid = first_requests(spark, data_dir).where(is_scorable(F.col("lyrics")))
-    scored = score_text(
-        valid.select("request_id", F.to_date("sent_at").alias("day"), "lyrics"),
-        ens.text_model, ens.gbt, ens.lr, ens.nb, ens.labels,
-    )
+    scored = _dated_predictions(spark, data_dir)
     per_day = scored.groupBy("day", "genre_prediction").agg(F.count(F.lit(1)).alias("n"))
     return per_day.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("day")))
+
+
+RETRAIN_DISTANCE = 0.1
+
+
+def retrain_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which the predicted genres are far from the training mix."""
+    train = trained(spark, data_dir).prep.train
+    return drift.distance_from_mix(_dated_predictions(spark, data_dir), train, RETRAIN_DISTANCE)
+
+
+def live_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many predictions agree with the genre that people confirmed later."""
+    feedback = spark.read.parquet(table_path(data_dir, "genre_feedback"))
+    return drift.confirmed_accuracy(_dated_predictions(spark, data_dir), feedback)

@@ -113,12 +113,17 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- splitting ------------------------------------------------------------------
 
 
+def _split_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The split of the clean songs' ids alone; copies of a record share their id."""
+    return splitting.hash_split(cleaning.clean_ids(songs(spark, data_dir)))
+
+
 def hash_split_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split(spark, data_dir).select("song_id", "bucket", "is_train")
+    return _split_ids(spark, data_dir).select("song_id", "bucket", "is_train")
 
 
 def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splitting.split_counts(split(spark, data_dir))
+    return splitting.split_counts(_split_ids(spark, data_dir))
 
 
 def random_split_songs(spark: SparkSession, data_dir: str) -> DataFrame:

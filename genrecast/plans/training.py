@@ -11,7 +11,6 @@ per (application, input, settings), so the many queries over one dataset fit onc
 from __future__ import annotations
 
 import logging
-import os
 import threading
 from dataclasses import dataclass
 
@@ -82,9 +81,17 @@ def prepare(spark: SparkSession, songs_path: str, out_dir: str, fmt: str = "parq
     return Prepared(out_dir, table)
 
 
+def _version(spark: SparkSession, path: str) -> tuple:
+    """Changes whenever a file under ``path`` is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count("*"), F.sum(mark)).first())
+
+
 def prepared(spark: SparkSession, data_dir: str) -> Prepared:
+    """The split song table of ``data_dir``, written again only if the song file changed."""
     songs_path = table_path(data_dir, "songs")
-    key = _memo_key(spark, "prepared", os.path.abspath(songs_path))
+    key = _memo_key(spark, "prepared", songs_path, _version(spark, songs_path))
     with _LOCK:
         if key not in _MEMO:
             _MEMO[key] = prepare(spark, songs_path, fresh_dir(spark, "prepared"))
