@@ -6,7 +6,8 @@ ideographic space at either end does not count towards the ten characters.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StopWordsRemover
+from importlib import resources
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,8 +26,11 @@ TOKEN_SEPARATOR = r"[ \t\n\x0B\f\r]"
 
 
 def english_stop_words() -> list[str]:
-    """Spark's English stop words."""
-    return StopWordsRemover.loadDefaultStopWords("english")
+    """Stop words removed before hashing, in their original order."""
+    text = resources.files("genrecast.functions").joinpath("english_stop_words.txt").read_text(
+        encoding="utf-8"
+    )
+    return [w for w in text.splitlines() if w and not w.startswith("#")]
 
 
 def trimmed_length(text: Column) -> Column:
