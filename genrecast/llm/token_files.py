@@ -8,6 +8,7 @@ to a byte, so decoding is a table lookup. The block stores its ids in rank order
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -15,6 +16,7 @@ from functools import lru_cache
 from itertools import chain, islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -24,6 +26,7 @@ from tokenizers import Tokenizer
 
 BLOCK_CHARS = 2_000_000
 CACHED_PIECES = 700_000
+JOINED_PIECES = 500
 BLOCKS = "part int, block int, doc_ids array<long>, lengths array<long>, ids binary, control binary, data binary"
 #: Splits a text before each space that follows a character other than white space. The
 #: tokenizer always starts a new piece there, so the parts can be encoded on their own.
@@ -41,7 +44,7 @@ class _Codes(dict):
 
 
 class Encoder:
-    """Token ids of texts; the ids of pieces seen lately are looked up.
+    """Token ids of texts by a byte-level tokenizer; the ids of pieces seen lately are looked up.
 
     A piece is known by its text after the leading space; the first piece of a text, which
     has none, and the end of a text are known by tuples.
@@ -50,6 +53,9 @@ class Encoder:
     def __init__(self, tokenizer_json: str, end_id: int) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.n_bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]  # one character stands for one byte
         self.end_id = end_id
         self._forget()
 
@@ -66,9 +72,16 @@ class Encoder:
 
     def _learn(self, new: list[str | tuple]) -> None:
         whole = [p[0] if isinstance(p, tuple) else " " + p for p in new]
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)]
-        self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, ids), np.int64, len(ids))])
-        self.table = np.concatenate([self.table, np.fromiter(chain.from_iterable(ids), np.uint32)])
+        # Many pieces are encoded as one text, which saves most of the time that a text takes. The
+        # next piece begins another text unless it is sure to stay apart from the one before it.
+        cuts = [i for i, p in enumerate(whole) if i % JOINED_PIECES == 0 or p[:1] != " " or whole[i - 1][-1:].isspace()]
+        texts = ["".join(whole[i:j]) for i, j in zip(cuts, [*cuts[1:], len(whole)])]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), np.uint32)
+        ends = np.cumsum([len(p.encode()) for p in whole])
+        until = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends, side="right")
+        self.sizes = np.concatenate([self.sizes, np.diff(until, prepend=0)])
+        self.table = np.concatenate([self.table, ids])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, each text ended by the end id, and the number of ids per text."""
@@ -89,13 +102,14 @@ class Encoder:
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str, end_id: int) -> Encoder:
     """One encoder per Python worker, so that later tasks know the pieces of earlier ones."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     return Encoder(tokenizer_json, end_id)
 
 
 def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """(ids in rank order, control bytes, data bytes) of unsigned 32-bit ``ids``."""
-    values, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
+    inverse, values = pd.factorize(ids)
+    order = np.argsort(-np.bincount(inverse), kind="stable")
     rank = np.empty(len(order), "<u4")
     rank[order] = np.arange(len(order))
     ranks = rank[inverse]
