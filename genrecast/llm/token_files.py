@@ -26,12 +26,12 @@ from tokenizers import Tokenizer
 
 BLOCK_CHARS = 2_000_000
 CACHED_PIECES = 700_000
-JOINED_PIECES = 500
+JOINED_PIECES = 50
 BLOCKS = "part int, block int, doc_ids array<long>, lengths array<long>, ids binary, control binary, data binary"
 #: Splits a text before each space that follows a character other than white space. The
 #: tokenizer always starts a new piece there, so the parts can be encoded on their own.
 _PIECES = re.compile(r"(?<=\S)(?= )")
-_RUNS = re.compile(r"\s |^ ")
+_RUNS = re.compile(r" (?<=\s )")
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 
 
@@ -78,7 +78,7 @@ class Encoder:
         texts = ["".join(whole[i:j]) for i, j in zip(cuts, [*cuts[1:], len(whole)])]
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         ids = np.fromiter(chain.from_iterable(found), np.uint32)
-        ends = np.cumsum([len(p.encode()) for p in whole])
+        ends = np.cumsum(pc.binary_length(pa.array(whole, pa.string())).to_numpy().astype(np.int64))
         until = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends, side="right")
         self.sizes = np.concatenate([self.sizes, np.diff(until, prepend=0)])
         self.table = np.concatenate([self.table, ids])
