@@ -8,16 +8,16 @@ alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genrecast.functions.text import trimmed_length
+from genrecast.functions.text import UNICODE_SPACE, trimmed_length
 from genrecast.operators.sizing import broadcast_bounded
 
 KEY = "song_id"
 
 
-def _present() -> F.Column:
+def _present() -> Column:
     """Lyrics and genre both present, written as plain null checks (not ``dropna``)
     so that the Parquet scan receives them as pushed filters."""
     return F.col("lyrics").isNotNull() & F.col("genre").isNotNull()
@@ -106,9 +106,23 @@ def song_issues(records: DataFrame, genres: DataFrame) -> DataFrame:
     return tagged.withColumn("issues", issues).drop("_known_genre")
 
 
-def split_by_issues(records: DataFrame, genres: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(passed, quarantined): records without issues unchanged, and the rest with issues."""
-    tagged = song_issues(records, genres)
-    passed = tagged.where(F.size("issues") == 0).select(*records.columns)
-    quarantined = tagged.where(F.size("issues") > 0)
-    return passed, quarantined
+def _spelling(genre: Column) -> Column:
+    """``genre`` in lower case, with hyphens and white space between words as one space."""
+    apart = UNICODE_SPACE.replace("[", "[-", 1) + "+"
+    return F.trim(F.regexp_replace(F.lower(genre), apart, " "))
+
+
+def match_catalog(clean: DataFrame, genres: DataFrame) -> DataFrame:
+    """Adds ``catalog_genre``: the catalog's spelling of each song's genre, null if it has none.
+
+    Where several catalog genres have the same letters, the one written like the song's
+    wins, else the first by code point.
+    """
+    catalog = genres.groupBy(_spelling(F.col("genre")).alias("_spelling")).agg(
+        F.sort_array(F.collect_set("genre")).alias("_names")
+    )
+    joined = clean.join(broadcast_bounded(catalog), _spelling(F.col("genre")) == F.col("_spelling"), "left")
+    same = F.array_contains("_names", F.col("genre"))
+    return joined.withColumn("catalog_genre", F.when(same, F.col("genre")).otherwise(F.get("_names", F.lit(0)))).drop(
+        "_spelling", "_names"
+    )

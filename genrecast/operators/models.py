@@ -9,6 +9,7 @@ models are chained on one DataFrame with no join.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 from genrecast.functions.vectors import vector_parts
 from genrecast.operators.terms import NUM_SLOTS
 
+log = logging.getLogger("genrecast")
+
 
 @dataclass(frozen=True)
 class ModelParams:
@@ -44,6 +47,26 @@ class ModelParams:
     rf_depth: int = 5
     # Binary one-vs-rest fits run at once; None sizes it from cores and partitions.
     parallelism: int | None = None
+    # The trees hold every feature of every row in memory, about 40 KB a row, so they are
+    # fitted on about so many rows; the other models use all.
+    tree_rows: int = 200_000
+
+
+def bounded_rows(train: DataFrame, max_rows: int, key: str = "song_id", label: str = "label", least: int = 100) -> DataFrame:
+    """All of ``train`` if it has up to ``max_rows`` rows, else about so many.
+
+    Rows are chosen by a hash of ``key``, the same share of every class, but about
+    ``least`` rows of a class at least, so that none is lost.
+    """
+    counts = {r[label]: r["n"] for r in train.groupBy(label).agg(F.count("*").alias("n")).collect()}
+    total = sum(counts.values())
+    if total <= max_rows:
+        return train
+    shares = F.create_map(*[F.lit(float(x)) for c, n in counts.items() for x in (c, max(max_rows / total, least / n))])
+    draw = F.pmod(F.xxhash64(F.lit("tree rows"), key), F.lit(1_000_000)) / 1_000_000
+    chosen = train.where(draw < shares[F.col(label)])
+    log.info("tree models use about %d of %d training rows", max_rows, total)
+    return chosen
 
 
 def ovr_threads(train: DataFrame, num_classes: int | None) -> int:
@@ -72,6 +95,7 @@ def fit_gbt_ovr(
         lossType="logistic",
         seed=p.seed,
     )
+    train = bounded_rows(train, p.tree_rows)
     threads = p.parallelism or ovr_threads(train, num_classes)
     ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol="label", parallelism=threads)
     if weight_col:
@@ -107,7 +131,7 @@ def fit_rf(train: DataFrame, p: ModelParams):
         maxDepth=p.rf_depth,
         impurity="gini",
         seed=p.seed,
-    ).fit(train)
+    ).fit(bounded_rows(train, p.tree_rows))
 
 
 def add_prediction(df: DataFrame, model, out: str, features: str = "features") -> DataFrame:

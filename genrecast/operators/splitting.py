@@ -42,16 +42,24 @@ def random_split(clean: DataFrame, weights=(0.8, 0.2), seed: int = 42) -> DataFr
     )
 
 
-def split_leakage(split: DataFrame, key: str = KEY) -> DataFrame:
-    """Test rows whose exact lyrics also occur on the train side."""
-    train_lyrics = (
+def train_lyrics(split: DataFrame) -> DataFrame:
+    """Distinct lyrics of the train side with the rows and genres that have them."""
+    return (
         train_rows(split)
         .groupBy("lyrics", "genre")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("lyrics")
         .agg(F.sum("n").cast("bigint").alias("n_train_matches"), F.collect_list("genre").alias("train_genres"))
     )
-    return test_rows(split).join(train_lyrics, "lyrics").select(
+
+
+def split_leakage(split: DataFrame, known: DataFrame, key: str = KEY) -> DataFrame:
+    """Test rows whose exact lyrics are in ``known``, the written table of :func:`train_lyrics`.
+
+    As both sides of the join come straight from a table, lyrics shared by very many test
+    rows are split over several tasks.
+    """
+    return test_rows(split).join(known, "lyrics").select(
         key,
         "n_train_matches",
         F.array_contains("train_genres", F.col("genre")).alias("same_genre"),

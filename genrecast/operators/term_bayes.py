@@ -22,40 +22,38 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from genrecast.session import written
+
 KEY = "song_id"
 LABEL = "genre"
 
 
 @dataclass
 class TermBayesModel:
-    class_terms: DataFrame  # term, genre, log_count = ln(n_cw + 1)
+    terms: DataFrame  # term, counts: (genre, log_count = ln(n_cw + 1)) of each class that has it
     classes: list[tuple[str, float, float]]  # (genre, log prior, ln(t_c + V)) ordered by genre
-    vocabulary: DataFrame  # term
 
 
 def fit(train_tf: DataFrame, train: DataFrame, key: str = KEY, label: str = LABEL) -> TermBayesModel:
     """Fit on (key, label, term, tf) rows and the (key, label) rows of the training documents.
 
-    The (term, class) counts are persisted, as both the class totals and prediction
-    read them; the per-class table (K rows) and the vocabulary size are the only
-    values brought to the driver.
+    The counts are written once, one row per term, as both the class totals and prediction
+    read them; the per-class table (K rows) and the vocabulary size are the only values
+    brought to the driver.
     """
-    class_terms = train_tf.groupBy("term", label).agg(F.sum("tf").alias("n_cw")).persist()
+    class_terms = train_tf.groupBy("term", F.col(label).alias("c")).agg(F.sum("tf").alias("n_cw"))
+    terms = written(class_terms.groupBy("term").agg(F.collect_list(F.struct("c", "n_cw")).alias("counts")), "class-terms")
     rows = train.groupBy(label).agg(F.count(F.lit(1)).alias("rows_c"))
-    tokens = class_terms.groupBy(label).agg(F.sum("n_cw").alias("t_c"))
+    tokens = terms.select(F.inline("counts")).groupBy(F.col("c").alias(label)).agg(F.sum("n_cw").alias("t_c"))
     per_class = rows.join(tokens, label, "left").collect()
-    v = class_terms.select("term").distinct().count()
+    v = terms.count()
     n = sum(r["rows_c"] for r in per_class)
     k = len(per_class)
     classes = sorted(
         (r[label], math.log((r["rows_c"] + 1.0) / (n + k)), math.log((r["t_c"] or 0) + float(v)))
         for r in per_class
     )
-    return TermBayesModel(
-        class_terms=class_terms.select("term", label, F.log1p("n_cw").alias("log_count")),
-        classes=classes,
-        vocabulary=class_terms.select("term").distinct(),
-    )
+    return TermBayesModel(terms, classes)
 
 
 def _class_array(model: TermBayesModel) -> Column:
@@ -67,27 +65,29 @@ def _class_array(model: TermBayesModel) -> Column:
     ).cast("array<struct<c:string,prior:double,log_den:double>>")
 
 
-def predict(
-    model: TermBayesModel, test_tf: DataFrame, test_docs: DataFrame, key: str = KEY, label: str = LABEL
-) -> DataFrame:
+def predict(model: TermBayesModel, test_tf: DataFrame, test_docs: DataFrame, key: str = KEY) -> DataFrame:
     """(key, prediction) for each row of ``test_docs``, from its (key, term, tf) rows.
 
     A document without any known term is scored by the priors alone. The argmax takes
     the highest score; equal scores go to the smallest class name.
     """
-    seen = test_tf.join(model.vocabulary, "term", "left_semi")
-    in_vocab = seen.groupBy(key).agg(F.sum("tf").alias("L"))
-    pair_sums = (
-        seen.join(model.class_terms, "term")
-        .groupBy(key, label)
-        .agg(F.sum(F.col("tf") * F.col("log_count")).alias("s"))
+    # A row without a class carries the term's own count, which sums up to L_d.
+    own = F.array(F.struct(F.lit(None).cast("string").alias("c"), F.lit(1.0).alias("weight")))
+    logs = F.transform("counts", lambda x: F.struct(x["c"].alias("c"), F.log1p(x["n_cw"]).alias("weight")))
+    sums = (
+        test_tf.join(model.terms, "term")
+        .select(key, "tf", F.inline(F.concat(own, logs)))
+        .groupBy(key, "c")
+        .agg(F.sum(F.col("tf") * F.col("weight")).alias("s"))
         .groupBy(key)
-        .agg(F.map_from_entries(F.collect_list(F.struct(label, "s"))).alias("sums"))
+        .agg(
+            F.max(F.when(F.col("c").isNull(), F.col("s"))).alias("L"),
+            F.map_from_entries(F.collect_list(F.when(F.col("c").isNotNull(), F.struct("c", "s")))).alias("sums"),
+        )
     )
-    docs = test_docs.select(key)
     scored = (
-        docs.join(in_vocab, key, "left")
-        .join(pair_sums, key, "left")
+        test_docs.select(key)
+        .join(sums, key, "left")
         .select(
             key,
             F.transform(

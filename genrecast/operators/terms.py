@@ -63,9 +63,10 @@ def term_frequency(docs: DataFrame, key: str = KEY, carry: tuple[str, ...] = ())
     )
 
 
-def document_frequency(tf: DataFrame, key: str = KEY) -> DataFrame:
-    """(term, df): documents containing each term, from (key, term, tf) rows."""
-    return tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+def document_frequency(docs: DataFrame) -> DataFrame:
+    """(term, df): documents containing each term; one shuffle, of partial counts per term."""
+    distinct = with_terms(docs.select("lyrics")).select(F.explode_outer(F.array_distinct("terms")).alias("term"))
+    return distinct.where(F.col("term").isNotNull()).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
 
 
 def idf_weights(df_terms: DataFrame, n_docs: int) -> DataFrame:

@@ -15,14 +15,11 @@ import argparse
 import logging
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from genrecast.operators import requests as req
-from genrecast.operators.features import feature_pipeline
-from genrecast.operators.models import ModelParams, fit_gbt_ovr, fit_lr, fit_nb
+from genrecast.operators.models import ModelParams
 from genrecast.operators.scoring import answers, response_text
-from genrecast.plans.training import PREPARED_SCHEMA, Ensemble, log_vote_f1, prepare
-from genrecast.sources import artifacts
+from genrecast.plans.training import PREPARED_SCHEMA, Ensemble, Prepared, Trained, log_vote_f1, prepare
 from genrecast.sources.tables import read_requests
 from genrecast.streaming import scoring_stream
 
@@ -34,27 +31,12 @@ def run_prepare(spark: SparkSession, songs: str, out: str, fmt: str = "parquet")
 
 
 def run_train(spark: SparkSession, prepared_dir: str, out: str, params: ModelParams = ModelParams()) -> Ensemble:
-    table = spark.read.schema(PREPARED_SCHEMA).parquet(prepared_dir)
-    train = table.where(F.col("is_train")).drop("is_train")
-    test = table.where(~F.col("is_train")).drop("is_train")
-    features = feature_pipeline().fit(train)
-    artifacts.save(features, out, "features")
-    vectors_path = f"{out}/train_vectors"
-    features.transform(train).select("song_id", "label", "features").write.parquet(vectors_path)
-    vectors = spark.read.parquet(vectors_path).persist()
-    ens = Ensemble(
-        features=features,
-        gbt=fit_gbt_ovr(vectors, params, num_classes=len(features.stages[0].labels)),
-        lr=fit_lr(vectors, params),
-        nb=fit_nb(vectors, params),
-        root=out,
-    )
-    for name in ("gbt", "lr", "nb"):
-        artifacts.save(getattr(ens, name), out, name)
-    tested = ens.featurize(test)
-    log.info("test rows left out for a genre unseen in train: %d", test.count() - tested.count())
-    log_vote_f1(ens.predict(tested))
-    vectors.unpersist()
+    prep = Prepared(prepared_dir, spark.read.schema(PREPARED_SCHEMA).parquet(prepared_dir))
+    fitted = Trained(spark, prep, params, out)
+    ens = fitted.ensemble()
+    log.info("test rows left out for a genre unseen in train: %d", fitted.unseen_test_rows())
+    log_vote_f1(ens.predict(fitted.test_vectors()))
+    fitted.train_vectors.unpersist()
     return ens
 
 
@@ -65,10 +47,11 @@ def run_score(spark: SparkSession, models: str, requests_path: str, out: str) ->
     answered.withColumn("response", response_text()).write.mode("errorifexists").parquet(out)
 
 
-def run_stream(spark: SparkSession, models: str, source: str, out: str) -> None:
-    ens = Ensemble.load(models)
+def run_stream(
+    spark: SparkSession, models: str, source: str, out: str, files: int | None = None, interval: str | None = None
+) -> None:
     outputs = scoring_stream.StreamOutputs(out)
-    scoring_stream.run_scoring(spark, source, outputs, ens)
+    scoring_stream.run_stream(spark, source, outputs, Ensemble.load(models), files, interval)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -90,6 +73,8 @@ def main(argv: list[str] | None = None) -> None:
     d.add_argument("--models", required=True)
     d.add_argument("--source", required=True)
     d.add_argument("--out", required=True)
+    d.add_argument("--files-per-batch", type=int)
+    d.add_argument("--interval", help='keep running and look for new files this often, such as "10 seconds"')
     args = p.parse_args(argv)
     spark = SparkSession.builder.appName(f"genrecast-{args.job}").getOrCreate()
     if args.job == "prepare":
@@ -99,7 +84,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "score":
         run_score(spark, args.models, args.requests, args.out)
     else:
-        run_stream(spark, args.models, args.source, args.out)
+        run_stream(spark, args.models, args.source, args.out, args.files_per_batch, args.interval)
 
 
 if __name__ == "__main__":

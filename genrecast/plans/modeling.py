@@ -17,11 +17,9 @@ from genrecast.operators.models import (
     ModelParams,
     add_ovr_prediction,
     add_prediction,
-    fit_gbt_ovr,
     lr_coefficients as _lr_coefficients,
     nb_likelihoods as _nb_likelihoods,
 )
-from genrecast.operators.profiling import attach_class_weights
 from genrecast.operators.sampling import union_all
 from genrecast.plans.training import Ensemble, log_vote_f1, trained
 from genrecast.session import fresh_dir
@@ -83,15 +81,12 @@ def lr_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ensemble_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     t = trained(spark, data_dir)
     ens = t.ensemble()
-    test = t.prep.test
-    vectors = t.test_vectors()
-    n_unseen = test.join(vectors.select("song_id"), "song_id", "left_anti").count()
-    log.info("test rows left out for a genre unseen in train: %d", n_unseen)
-    return ens.predict(vectors).withColumn("genre_prediction", decode(ens.labels, F.col("prediction")))
+    return ens.predict(t.test_vectors()).withColumn("genre_prediction", decode(ens.labels, F.col("prediction")))
 
 
 def train_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the three models; test rows with each model's vote and the majority."""
+    log.info("test rows left out for a genre unseen in train: %d", trained(spark, data_dir).unseen_test_rows())
     pred = _ensemble_predictions(spark, data_dir).select(
         "song_id", "label", "gbt_pred", "lr_pred", "nb_pred", "prediction", "genre_prediction"
     )
@@ -155,10 +150,7 @@ def vote_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_weighted_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-vs-rest GBT trained with class-balancing row weights; test predictions."""
     t = trained(spark, data_dir)
-    weighted = attach_class_weights(t.train_vectors, "label")
-    model = fit_gbt_ovr(weighted, t.params, weight_col="weight", num_classes=len(t.labels))
-    artifacts.save(model, fresh_dir(spark, "weighted_gbt"), "gbt")
-    pred = add_ovr_prediction(t.test_vectors(), model, "prediction").select("song_id", "label", "prediction")
+    pred = add_ovr_prediction(t.test_vectors(), t.weighted_gbt, "prediction").select("song_id", "label", "prediction")
     f1 = weighted_f1(pred, "label", "prediction").first()["f1"]
     log.info("weighted F1 of class-weighted one-vs-rest GBT on test: %.4f", f1 or 0.0)
     return pred

@@ -17,7 +17,7 @@ from genrecast.operators.evaluation import confusion_counts as _confusion
 from genrecast.operators.evaluation import per_class_f1 as _per_class
 from genrecast.operators.evaluation import weighted_f1 as _weighted
 from genrecast.plans.training import prepared
-from genrecast.session import fresh_dir
+from genrecast.session import fresh_dir, written
 from genrecast.sources import schemas
 from genrecast.sources.delimited import read_delimited, write_delimited
 from genrecast.sources.tables import read_genres
@@ -96,11 +96,22 @@ def validate_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = songs(spark, data_dir).dropDuplicates(["song_id"])
     genres = read_genres(spark, table_path(data_dir, "genres"))
-    passed, quarantined = cleaning.split_by_issues(records, genres)
     out = fresh_dir(spark, "validated_songs")
-    passed.write.mode("errorifexists").parquet(f"{out}/passed")
-    quarantined.select("song_id", "issues").write.mode("errorifexists").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    checked = cleaning.song_issues(records, genres).withColumn("passed", F.size("issues") == 0)
+    checked.write.partitionBy("passed").parquet(out)
+    return spark.read.schema(checked.schema).parquet(out).where("not passed").select("song_id", "issues")
+
+
+def repair_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean songs with the catalog's spelling of their genre, so that "Hip-Hop" is no class of its own.
+
+    Matched songs and the quarantined rest are written as the two folders of one table.
+    """
+    matched = cleaning.match_catalog(clean(spark, data_dir), read_genres(spark, table_path(data_dir, "genres")))
+    out = fresh_dir(spark, "repaired_songs")
+    table = matched.withColumn("matched", F.col("catalog_genre").isNotNull())
+    table.write.partitionBy("matched").parquet(out)
+    return spark.read.schema(table.schema).parquet(out).select("song_id", "genre", "catalog_genre")
 
 
 def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +153,8 @@ def random_split_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splitting.split_leakage(prepared(spark, data_dir).table)
+    table = prepared(spark, data_dir).table
+    return splitting.split_leakage(table, written(splitting.train_lyrics(table), "train-lyrics"))
 
 
 # --- class profile ---------------------------------------------------------------
@@ -244,12 +256,12 @@ def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return terms.document_frequency(terms.term_frequency(train(spark, data_dir)))
+    return terms.document_frequency(train(spark, data_dir))
 
 
 def _train_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     tr = train(spark, data_dir)
-    return terms.idf_weights(terms.document_frequency(terms.term_frequency(tr)), tr.count())
+    return terms.idf_weights(terms.document_frequency(tr), tr.count())
 
 
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,7 +269,8 @@ def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return terms.tfidf_terms(terms.term_frequency(test(spark, data_dir)), _train_idf(spark, data_dir))
+    idf = written(_train_idf(spark, data_dir), "term-idf")
+    return terms.tfidf_terms(terms.term_frequency(test(spark, data_dir)), idf)
 
 
 def top_terms_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,7 +291,7 @@ def slot_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    vocab = terms.document_frequency(terms.term_frequency(train(spark, data_dir))).select("term")
+    vocab = terms.document_frequency(train(spark, data_dir)).select("term")
     return terms.hash_collisions(vocab)
 
 

@@ -22,6 +22,7 @@ from genrecast.operators.cleaning import clean_songs
 from genrecast.operators.evaluation import weighted_f1
 from genrecast.operators.features import feature_pipeline, labels_of, text_stages
 from genrecast.operators.models import ModelParams, fit_gbt_ovr, fit_lr, fit_nb, fit_rf
+from genrecast.operators.profiling import attach_class_weights
 from genrecast.operators.scoring import add_votes
 from genrecast.operators.splitting import hash_split
 from genrecast.session import fresh_dir
@@ -197,10 +198,22 @@ class Trained:
     def rf(self):
         return self._model("rf", fit_rf)
 
+    @property
+    def weighted_gbt(self):
+        """The trees fitted with row weights that balance the classes."""
+        k = len(self.labels)
+        return self._model(
+            "weighted_gbt", lambda v, p: fit_gbt_ovr(attach_class_weights(v, "label"), p, weight_col="weight", num_classes=k)
+        )
+
     @property
     def labels(self) -> list[str]:
         return labels_of(self.features)
 
+    def unseen_test_rows(self) -> int:
+        """Test rows whose genre no train row has; the models leave them out."""
+        return self.prep.test.where(~F.col("genre").isin(self.labels)).count()
+
     def ensemble(self) -> Ensemble:
         return Ensemble(features=self.features, gbt=self.gbt, lr=self.lr, nb=self.nb, root=self.root)
 

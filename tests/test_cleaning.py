@@ -61,7 +61,8 @@ def test_label_conflicts(spark):
 def test_song_issues_in_rule_order(spark):
     df = spark.createDataFrame(ROWS, SONGS).dropDuplicates(["song_id"])
     genres = spark.createDataFrame([("pop", "Pop", 1, "#000000"), ("rock", "Rock", 2, "#ffffff")], schemas.GENRES)
-    passed, bad = cleaning.split_by_issues(df, genres)
+    checked = cleaning.song_issues(df, genres)
+    passed, bad = checked.where("size(issues) = 0"), checked.where("size(issues) > 0")
     got = {r.song_id: r.issues for r in bad.collect()}
     assert got == {
         3: ["null_lyrics"],
@@ -71,7 +72,7 @@ def test_song_issues_in_rule_order(spark):
         7: ["unknown_genre"],
     }
     assert sorted(r.song_id for r in passed.collect()) == [1, 2]
-    assert passed.columns == df.columns
+    assert passed.drop("issues").columns == df.columns
 
 
 def test_delimited_round_trip_is_exact(spark, scratch):
@@ -85,3 +86,12 @@ def test_delimited_round_trip_is_exact(spark, scratch):
     write_delimited(df, f"{scratch}/out")
     back = read_delimited(spark, f"{scratch}/out", schemas.CLEAN_SONGS)
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_genres_find_their_catalog_spelling(spark):
+    # Made-up spellings.
+    want = {"Hip-Hop ": "hip hop", " rock": "rock", "hiphop": None, "Rock": "Rock", "ROCK": "Rock", "hip\u00a0 -hop": "hip hop", "": None}
+    songs = spark.createDataFrame(list(enumerate(want)), "song_id long, genre string")
+    genres = spark.createDataFrame([("hip hop",), ("rock",), ("Rock",)], "genre string")
+    got = {r.genre: r.catalog_genre for r in cleaning.match_catalog(songs, genres).collect()}
+    assert got == want | {" rock": "Rock"}

@@ -8,8 +8,9 @@ import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
+from genrecast.operators import cleaning, terms
 from genrecast.operators.evaluation import majority_baseline_f1, weighted_f1
-from genrecast.operators.models import add_ovr_prediction, nb_likelihoods
+from genrecast.operators.models import add_ovr_prediction, bounded_rows, nb_likelihoods
 from genrecast.operators.scoring import score_text
 from genrecast.plans import modeling, requests, songs
 from genrecast.plans.training import Ensemble, trained
@@ -120,3 +121,63 @@ def test_term_naive_bayes_scores_every_known_test_row(spark, sf_small):
     test_known = songs.test(spark, sf_small).where(F.col("genre").isin(list(train_genres)))
     assert pred.count() == test_known.count()
     assert {r.prediction for r in pred.collect()} <= train_genres
+
+
+def test_single_model_queries_equal_model_transform(spark, sf_small, fitted):
+    vectors = fitted.test_vectors()
+    for query, model in (
+        (modeling.predict_lr, fitted.lr),
+        (modeling.predict_nb, fitted.nb),
+        (modeling.predict_rf, fitted.rf),
+        (modeling.predict_gbt_ovr, fitted.gbt),
+    ):
+        want = {r.song_id: (r.label, r.prediction) for r in model.transform(vectors).collect()}
+        got = {r.song_id: (r.label, r.prediction) for r in query(spark, sf_small).collect()}
+        assert got == want and got
+
+
+def test_naive_bayes_prediction_follows_its_formula(spark, sf_small, fitted):
+    pi, theta = fitted.nb.pi.toArray(), fitted.nb.theta.toArray()
+    vectors = {r.song_id: r.features.toArray() for r in fitted.test_vectors().collect()}
+    for r in modeling.predict_nb(spark, sf_small).collect():
+        scores = pi + theta @ vectors[r.song_id]
+        assert scores[int(r.prediction)] == pytest.approx(scores.max())
+
+
+def test_test_vectors_are_counts_times_idf(spark, sf_small, fitted):
+    idf = fitted.features.stages[-1].idf.toArray()
+    counts = {(r.song_id, r.slot): r.tf for r in terms.hashed_term_frequency(songs.test(spark, sf_small)).collect()}
+    rows = modeling.featurize_test(spark, sf_small).collect()
+    for r in rows:
+        want = {slot: tf * idf[slot] for (song, slot), tf in counts.items() if song == r.song_id}
+        assert dict(zip(r.feature_indices, r.feature_values)) == pytest.approx(want)
+    assert rows
+
+
+def test_vote_quality_queries_agree(spark, sf_small):
+    votes = modeling.train_ensemble(spark, sf_small).collect()
+    rows = modeling.vote_agreement(spark, sf_small).collect()
+    right = sum(r.prediction == r.label for r in votes)
+    assert sum(r.n for r in rows) == len(votes) == modeling.ensemble_f1(spark, sf_small).first()["n_test"]
+    assert sum(r.n * r.vote_accuracy for r in rows) == pytest.approx(right)
+
+
+def test_row_bound_of_the_tree_models(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("song_id"), (F.col("id") < 150).cast("double").alias("label"))
+    assert bounded_rows(rows, 20_000) is rows
+    one, two = (sorted(map(tuple, bounded_rows(t, 2_000).collect())) for t in (rows, rows.repartition(5)))
+    assert one == two and abs(len(one) - 2_100) < 250
+    assert 50 < sum(label for _, label in one) <= 150
+
+
+def test_random_split_keeps_every_clean_row(spark, sf_small):
+    pairs = songs.random_split_parity(spark, sf_small)
+    both = cleaning.select_lyrics_genre(cleaning.drop_duplicate_records(songs.songs(spark, sf_small)))
+    n_train = pairs.where("is_train").count()
+    assert pairs.count() == both.count() and abs(n_train / both.count() - 0.8) < 0.1
+
+
+def test_class_weights_change_the_trees(spark, sf_small, fitted):
+    assert modeling.train_weighted_gbt(spark, sf_small).count() == fitted.test_vectors().count()
+    trees = lambda model: [m.toDebugString.split("\n", 1)[1] for m in model.models]
+    assert trees(fitted.weighted_gbt) != trees(fitted.gbt)
