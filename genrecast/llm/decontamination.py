@@ -18,13 +18,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genrecast.llm.text import grams, plain_words, written
+from genrecast.llm.text import grams, plain_words
+from genrecast.session import written
 
 SPAN = 10
 GRAM = 5
 WINDOW = SPAN - GRAM + 1
 
 
+def _folded(text: Column) -> Column:
+    """``text`` in lower case; a sigma looks the same whatever follows it."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def _fingerprints(texts: DataFrame, short: list[int]) -> DataFrame:
     """``texts`` (with ``_words``) and their distinct fingerprints in ``_prints``."""
     hashed = texts.withColumn("_hashes", grams("_words", GRAM))
@@ -56,12 +62,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     lengths = items.where(F.size("_words") < SPAN).select(F.size("_words").alias("n")).distinct()
     short = sorted(r.n for r in lengths.collect())  # at most SPAN - 1 numbers
-    folded_items = items.withColumn("_words", F.transform("_words", lambda w: F.lower(w)))
+    folded_items = items.withColumn("_words", F.transform("_words", _folded))
     known = written(
         _fingerprints(folded_items, short).select(F.explode_outer("_prints").alias("print")).distinct(), "benchmark-prints"
     )
-    # lower() also folds letters beyond A-Z; that only adds candidates for the exact check.
-    folded = docs.select("doc_id", plain_words(F.lower("text")).alias("_words"))
+    # This also folds letters beyond A-Z; that only adds candidates for the exact check.
+    folded = docs.select("doc_id", plain_words(_folded(F.col("text"))).alias("_words"))
     prints = _fingerprints(folded, short).select("doc_id", F.explode_outer("_prints").alias("print"))
     suspects = written(
         prints.join(known, "print").groupBy("doc_id").agg(F.collect_set("print").alias("_found")), "suspects"
@@ -81,7 +87,7 @@ def _shared_windows(docs: DataFrame, suspects: DataFrame, items: DataFrame, shor
     """Per suspect document the words covered by shared windows and the items they are from."""
     texts = docs.select("doc_id", "text").join(suspects, "doc_id")
     words = texts.select(
-        "doc_id", "_found", plain_words(F.col("text")).alias("_words"), plain_words(F.lower("text")).alias("_folded")
+        "doc_id", "_found", plain_words(F.col("text")).alias("_words"), plain_words(_folded(F.col("text"))).alias("_folded")
     )
     n = F.size("_words")
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from genrecast.llm.text import spaced_words, written
+from genrecast.llm.text import spaced_words
+from genrecast.session import written
 
 MAX_REPEATS = 3
 SEED = 42

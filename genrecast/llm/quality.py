@@ -16,7 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genrecast.llm.text import spaced_words, written
+from genrecast.llm.text import spaced_words
+from genrecast.session import written
 
 #: Shares that rules can cut, and the expression of each over the counted columns.
 SHARES = {

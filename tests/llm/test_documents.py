@@ -37,6 +37,8 @@ def test_benchmark_passages_match_brute_force(spark):
     items = [_sentence(rng, n) for n in (30, 10, 12, 3, 1)] + [None, ""]
     texts = ODD + [f"{_sentence(rng, 20)} {items[i][a:]} {_sentence(rng, 5)}" for i in range(5) for a in (0, 4, 40)]
     texts += [items[0].upper(), " ".join(items[1].split()[:9])]
+    items.append("ΑΣ Β " * 5)
+    texts.append("ΑΣ.Β " * 5)
     benchmark = spark.createDataFrame([*enumerate(items), (0, items[0])], "item_id long, text string")
     windows = {}
     for i, t in enumerate(items):
