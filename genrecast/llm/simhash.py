@@ -130,15 +130,16 @@ def components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of the undirected ``edges`` (a, b); root is the smallest.
 
     Each round points all neighbours of a node at the smallest one around it. Rounds end
-    when nothing changes; their tables are written, so a lost executor costs one round.
+    when nothing changes; their tables are written, so a lost executor costs one round and
+    Spark can split the links of a node that has very many.
     """
     now = written(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
     state = None
     while True:
         both = now.union(now.select("b", "a"))
-        low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        low = written(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")), "smallest")
         larger = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        low = larger.groupBy("a").agg(F.min("b").alias("low"))
+        low = written(larger.groupBy("a").agg(F.min("b").alias("low")), "smallest")
         smaller = larger.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).union(low)
         now = written(smaller.where("a != b").distinct(), "links")
         before, state = state, now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
