@@ -41,7 +41,8 @@ def _slots(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 def codewords(n: int) -> np.ndarray:
     """(n, bits) codes of +1 and -1: every way to split up to five classes, else random ones."""
     if n <= 5:
-        return np.array([[1 if i == 0 or c >> (i - 1) & 1 else -1 for c in range(2 ** (n - 1) - 1)] for i in range(n)])
+        bits = 2 ** max(0, n - 1) - 1
+        return np.array([[1 if i == 0 or c >> (i - 1) & 1 else -1 for c in range(bits)] for i in range(n)], int).reshape(n, bits)
     rng, bits = np.random.default_rng(0), 15 + 4 * int(np.ceil(np.log2(n)))
     tries = [np.where(rng.permuted(np.tile(np.arange(n) % 2, (bits, 1)), axis=1), 1, -1).T for _ in range(100)]
     return max(tries, key=lambda m: -(m @ m.T - 2 * bits * np.eye(n)).max())
@@ -60,7 +61,9 @@ class LanguageModel:
         self.trust = sure / sure.sum(axis=1, keepdims=True)
 
     def predict(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """(language, share of the evidence from 0 to 1) of each text."""
+        """(language, share of the evidence from 0 to 1) of each text; a single language has it all."""
+        if len(self.code) == 1:
+            return np.zeros(len(texts), int), np.ones(len(texts))
         slots, size = _slots(texts)
         begin = np.cumsum(size) - size
         margin = np.stack([np.add.reduceat(w[slots], begin, dtype=np.float64) for w in self.weights], 1) / size[:, None]

@@ -54,8 +54,10 @@ def plan_copies(docs: DataFrame, max_repeats: int = MAX_REPEATS, seed: int = SEE
     """``docs`` with size, source_size, target and ``copies``, how often the mix takes each.
 
     A null text has size 0 and a null source is a source of its own. Rows with equal
-    doc_id are decided alike. The same ids, sizes and seed always give the same mix.
+    doc_id are decided alike. The same ids, sizes and seed always give the same mix. Columns
+    of ``docs`` that have the name of one added here, or are named rate, are left out.
     """
+    docs = docs.drop("_source", "source_size", "target", "rate")
     size = word_count(F.col("text"))
     sizes = docs.groupBy("source").agg(F.sum(size).alias("source_size"))
     rates = written(share_out(cyclic_weights(sizes), max_repeats), "mixing-rates").withColumnRenamed("source", "_source")
