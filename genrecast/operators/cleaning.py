@@ -106,7 +106,7 @@ def song_issues(records: DataFrame, genres: DataFrame) -> DataFrame:
     return tagged.withColumn("issues", issues).drop("_known_genre")
 
 
-def _spelling(genre: Column) -> Column:
+def spelling(genre: Column) -> Column:
     """``genre`` in lower case, with hyphens and white space between words as one space."""
     apart = UNICODE_SPACE.replace("[", "[-", 1) + "+"
     return F.trim(F.regexp_replace(F.lower(genre), apart, " "))
@@ -118,10 +118,10 @@ def match_catalog(clean: DataFrame, genres: DataFrame) -> DataFrame:
     Where several catalog genres have the same letters, the one written like the song's
     wins, else the first by code point.
     """
-    catalog = genres.groupBy(_spelling(F.col("genre")).alias("_spelling")).agg(
+    catalog = genres.groupBy(spelling(F.col("genre")).alias("_spelling")).agg(
         F.sort_array(F.collect_set("genre")).alias("_names")
     )
-    joined = clean.join(broadcast_bounded(catalog), _spelling(F.col("genre")) == F.col("_spelling"), "left")
+    joined = clean.join(broadcast_bounded(catalog), spelling(F.col("genre")) == F.col("_spelling"), "left")
     same = F.array_contains("_names", F.col("genre"))
     return joined.withColumn("catalog_genre", F.when(same, F.col("genre")).otherwise(F.get("_names", F.lit(0)))).drop(
         "_spelling", "_names"

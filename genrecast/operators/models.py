@@ -42,6 +42,7 @@ class ModelParams:
     seed: int = 42
     lr_max_iter: int = 100
     lr_tol: float = 1e-6
+    lr_penalty: float = 0.0
     nb_smoothing: float = 1.0
     rf_trees: int = 20
     rf_depth: int = 5
@@ -109,7 +110,7 @@ def fit_lr(train: DataFrame, p: ModelParams) -> LogisticRegressionModel:
         labelCol="label",
         maxIter=p.lr_max_iter,
         tol=p.lr_tol,
-        regParam=0.0,
+        regParam=p.lr_penalty,
         elasticNetParam=0.0,
         standardization=True,
         fitIntercept=True,

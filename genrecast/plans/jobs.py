@@ -1,9 +1,10 @@
-"""Command-line jobs: prepare, train, score, stream.
+"""Command-line jobs: prepare, train, score, stream, answer.
 
     spark-submit --py-files genrecast.zip genrecast/plans/jobs.py prepare --songs S --out DIR
     spark-submit --py-files genrecast.zip genrecast/plans/jobs.py train --prepared DIR --out MODELS
     spark-submit --py-files genrecast.zip genrecast/plans/jobs.py score --models MODELS --requests R --out DIR
     spark-submit --py-files genrecast.zip genrecast/plans/jobs.py stream --models MODELS --source FOLDER --out DIR
+    spark-submit --py-files genrecast.zip genrecast/plans/jobs.py answer --models MODELS --source FOLDER --out DIR
 
 (``python -m genrecast.plans.jobs ...`` does the same with a local session.) Every
 path is an argument; streaming progress lives under the stream's output folder.
@@ -54,6 +55,12 @@ def run_stream(
     scoring_stream.run_stream(spark, source, outputs, Ensemble.load(models), files, interval)
 
 
+def run_answer(spark: SparkSession, models: str, source: str, out: str, files: int | None, interval: str | None) -> None:
+    """Answers requests until the job is stopped."""
+    ensemble = Ensemble.load(models)
+    scoring_stream.start_answering(spark, source, out, ensemble, files, interval or "1 second").awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> None:
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     p = argparse.ArgumentParser(prog="genrecast")
@@ -69,12 +76,13 @@ def main(argv: list[str] | None = None) -> None:
     c.add_argument("--models", required=True)
     c.add_argument("--requests", required=True)
     c.add_argument("--out", required=True)
-    d = sub.add_parser("stream")
-    d.add_argument("--models", required=True)
-    d.add_argument("--source", required=True)
-    d.add_argument("--out", required=True)
-    d.add_argument("--files-per-batch", type=int)
-    d.add_argument("--interval", help='keep running and look for new files this often, such as "10 seconds"')
+    for job in ("stream", "answer"):
+        d = sub.add_parser(job)
+        d.add_argument("--models", required=True)
+        d.add_argument("--source", required=True)
+        d.add_argument("--out", required=True)
+        d.add_argument("--files-per-batch", type=int)
+        d.add_argument("--interval", help='keep running and look for new files this often, such as "10 seconds"')
     args = p.parse_args(argv)
     spark = SparkSession.builder.appName(f"genrecast-{args.job}").getOrCreate()
     if args.job == "prepare":
@@ -83,6 +91,8 @@ def main(argv: list[str] | None = None) -> None:
         run_train(spark, args.prepared, args.out)
     elif args.job == "score":
         run_score(spark, args.models, args.requests, args.out)
+    elif args.job == "answer":
+        run_answer(spark, args.models, args.source, args.out, args.files_per_batch, args.interval)
     else:
         run_stream(spark, args.models, args.source, args.out, args.files_per_batch, args.interval)
 

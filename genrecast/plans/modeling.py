@@ -23,7 +23,6 @@ from genrecast.operators.models import (
 from genrecast.operators.sampling import union_all
 from genrecast.plans.training import Ensemble, log_vote_f1, trained
 from genrecast.session import fresh_dir
-from genrecast.sources import artifacts
 
 log = logging.getLogger("genrecast")
 
@@ -115,8 +114,7 @@ def save_load_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     t = trained(spark, data_dir)
     live = t.ensemble()
     copy_root = fresh_dir(spark, "saved_ensemble")
-    for name in ("features", "gbt", "lr", "nb"):
-        artifacts.save(getattr(live, name), copy_root, name)
+    live.save(copy_root)
     loaded = Ensemble.load(copy_root)
     cols = ("gbt_pred", "lr_pred", "nb_pred", "prediction")
     a = live.predict(live.featurize(t.prep.test)).select("song_id", *cols)

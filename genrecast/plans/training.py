@@ -123,6 +123,11 @@ class Ensemble:
         parts = {name: artifacts.load(root, name) for name in ("features", "gbt", "lr", "nb")}
         return cls(root=root, **parts)
 
+    def save(self, root: str) -> None:
+        """Writes all parts under ``root``, from where :meth:`load` reads them."""
+        for name in ("features", "gbt", "lr", "nb"):
+            artifacts.save(getattr(self, name), root, name)
+
     def featurize(self, df: DataFrame) -> DataFrame:
         """Label and TF-IDF vector of labelled rows; rows of unseen classes are skipped."""
         return self.features.transform(df)
