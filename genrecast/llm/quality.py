@@ -152,9 +152,10 @@ def certify_cutoffs(
             <= error_level / F.col("tests")
         )
     )
-    # The fewest good documents lost comes first, then the most bad ones caught.
+    # The test bounds the good documents lost, so they only break ties. A lower cutoff loses
+    # no fewer: all above the one taken pass too, and trying many needs no smaller error level.
     best = certified.groupBy("stratum", "rule").agg(
-        F.min(F.struct("lost", (-F.col("caught")).alias("missed"), (-F.col("step")).alias("step"))).alias("best")
+        F.min(F.struct((-F.col("caught")).alias("missed"), "lost", (-F.col("step")).alias("step"))).alias("best")
     )
     return best.groupBy("stratum").agg(
         F.map_from_entries(F.collect_list(F.struct("rule", -F.col("best.step") / GRID))).alias("cutoffs")

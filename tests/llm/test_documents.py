@@ -104,6 +104,15 @@ def test_certified_cutoffs_need_enough_labels(spark):
     assert few == 750
 
 
+def test_certified_cutoffs_catch_the_most_bad_documents(spark):
+    # One good document lies far out, beyond all bad ones but one.
+    shares = [(1, 0.0)] * 2000 + [(1, 0.5)] + [(0, 0.3)] * 100 + [(0, 0.9)]
+    rows = [("en", good, share, 0.0, 0.0, 0.0) for good, share in shares]
+    measured = spark.createDataFrame(rows, ["lang", "quality", *quality.SHARES])
+    (found,) = quality.certify_cutoffs(measured, "lang", "quality").collect()
+    assert list(found.cutoffs) == ["symbol_share"] and found.cutoffs["symbol_share"] < 0.3
+
+
 def test_mix_reaches_targets(spark):
     sizes = {"a": 400, "b": 3000, None: 600}
     docs = spark.createDataFrame(
