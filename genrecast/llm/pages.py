@@ -25,7 +25,8 @@ from genrecast.session import written
 #: Text fixed on so many pages of a host, and on all of them, is furniture.
 FIXED_ON = 10
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|select|textarea|button|head)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>"
+    r"|<(script|style|noscript|template|svg|iframe|select|textarea|button|title)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.S | re.I,
 )
@@ -57,7 +58,8 @@ def page_blocks(page: str | None) -> list[tuple[str, str, bool]]:
         at, name = m.end(), (m[3] or "").lower()
         if name == "br":
             parts.append(" ")
-        if not name or name in _INLINE or name in _VOID and name != "hr":
+        # A head has no text beside its title and may end without a tag, so it is no block of its own.
+        if not name or name == "head" or name in _INLINE or name in _VOID and name != "hr":
             continue
         close()
         if m[2]:

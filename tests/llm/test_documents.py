@@ -229,6 +229,12 @@ def test_main_text_without_furniture(spark):
     assert got[12] == "" and got[13].startswith("bare") and got[99] == ""
 
 
+def test_text_after_an_open_head_and_empty_svg():
+    page = "<html><head><meta charset=utf-8><title>t</title><style>p{}</style><body><p>a<svg class='x'/></p><p>b</p><svg><text>c</text></svg><p>d"
+    assert [text for _, text, _ in pages.page_blocks(page)] == ["a", "b", "d"]
+    assert [text for _, text, _ in pages.page_blocks("<head><link href=x><p>a")] == ["a"]
+
+
 def test_url_rules_and_model(spark):
     rule = urls.UrlRule
     rules = [rule("net", "/", False), rule("x.net", "/en/", True)]
