@@ -34,22 +34,33 @@ _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE = set("nav footer aside form menu dialog header".split())
-#: Words in class, id or role that mark a region as no part of the article.
+#: Classes, ids and roles that mark a region as no part of the article.
 _MARKS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies"
     " disqus footer header login masthead menu nav navbar navigation newsletter notice notices pagination popup promo promoted"
-    " related reply replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    " related reply replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget"
+    " ad-banner ad-container ad-slot comment-form comment-list comments-area contentinfo cookie-banner cookie-consent"
+    " cookie-notice main-menu main-nav main-navigation nav-menu newsletter-signup page-footer related-articles related-posts"
+    " share-buttons site-footer site-header site-navigation social-links social-share widget-area".split()
 )
 
 
 def page_blocks(page: str | None) -> list[tuple[str, str, bool]]:
-    """(path, text, marked as furniture) of every block with text, in page order."""
+    """(path, text, marked as furniture) of every block with text, in page order.
+
+    An element around the page's article is no furniture, whatever its name or class.
+    """
     blocks, stack, parts, at = [], [], [], 0
+    #: For every article or main element the marked elements around it and the length of its text.
+    articles: list[list] = []
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(("/".join(k for _, k, _ in stack), text, any(f for *_, f in stack)))
+            blocks.append(("/".join(e[1] for e in stack), text, {e[2] for e in stack if e[2]}))
+            for e in stack:
+                if e[3] is not None:
+                    articles[e[3]][1] += len(text)
         parts.clear()
 
     page = page or ""
@@ -69,13 +80,24 @@ def page_blocks(page: str | None) -> list[tuple[str, str, bool]]:
         elif name != "hr":
             if stack and stack[-1][0] == "p" or name == "li" and stack and stack[-1][0] == "li":
                 stack.pop()
-            words = set(re.split(r"[^a-z]+", " ".join(x for n in _NAMED.findall(m[4]) for x in n).lower())) if m[4] else set()
-            article = any(n in ("article", "main") for n, *_ in stack)
-            furniture = name in _FURNITURE and not (name == "header" and article) or bool(words & _MARKS) and name not in ("body", "html", "article", "main")
-            stack.append((name, ".".join([name, *sorted(words - {""})]), furniture))
+            named = " ".join(x for n in _NAMED.findall(m[4]) for x in n).lower() if m[4] else ""
+            inside = any(e[3] is not None for e in stack)
+            marks = _MARKS.intersection(named.split()) - ({"header"} if inside else set())
+            if name == "header" and inside or name in ("body", "html", "article", "main"):
+                marks = set()
+            furniture = bool(marks) or name in _FURNITURE and not (name == "header" and inside)
+            article = None
+            if name in ("article", "main"):
+                article = len(articles)
+                articles.append([{e[2] for e in stack if e[2]}, 0])
+            label = ".".join([name, *sorted(set(re.split(r"[^a-z]+", named)) - {""})])
+            stack.append((name, label, m.end() if furniture else 0, article))
     parts.append(page[at:])
     close()
-    return blocks
+    # Cards of other stories are articles too, but far shorter than the page's own.
+    longest = max((size for _, size in articles), default=0)
+    around = set().union(*(marked for marked, size in articles if size and 2 * size >= longest))
+    return [(path, text, bool(marked - around)) for path, text, marked in blocks]
 
 
 def _fold(fields: list[list]) -> list[list]:

@@ -235,6 +235,15 @@ def test_text_after_an_open_head_and_empty_svg():
     assert [text for _, text, _ in pages.page_blocks("<head><link href=x><p>a")] == ["a"]
 
 
+def test_marks_leave_the_article():
+    kept = lambda page: [text for _, text, marked in pages.page_blocks(page) if not marked]
+    story = "<article><header class='entry-header header'><h1>a</h1></header><div class='article-header'>b</div><p>c</p></article>"
+    for around in ("site has-sidebar", "sidebar"):
+        assert kept(f"<div class='{around}'>{story}</div><div class=sidebar>d</div>") == ["a", "b", "c"]
+    card = "<aside class=related><article>e</article></aside>"
+    assert kept(f"<form><main>{'long ' * 9}{card}</main></form>") == [("long " * 9).strip()]
+
+
 def test_url_rules_and_model(spark):
     rule = urls.UrlRule
     rules = [rule("net", "/", False), rule("x.net", "/en/", True)]
