@@ -1,14 +1,15 @@
 """Extracts the main text of web pages with a wrapper inferred for each host.
 
-A page is a stream of text blocks, each with its path of tags. The pages of a host are
-aligned one after the other into a wrapper: a union-free expression whose fields are fixed
-text or a slot, once or repeated, required or optional. Where a page disagrees, the field
-becomes a slot, a repetition or an option. Text that is fixed on all pages is page furniture,
-and so are regions marked as menus, adverts and the like; the rest is the article.
+A page is a stream of text blocks, each with its path of tags. Regions marked as menus,
+adverts and the like are left out. The other blocks of a host's pages are aligned one after
+the other into a wrapper, a sequence of fields that may repeat. A field knows how many pages
+have it and how many have each of its usual texts: text shared by most of them is fixed and
+so page furniture, the rest fills the field's slots and is the article.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -22,8 +23,13 @@ from pyspark.sql import functions as F
 from genrecast.llm.urls import split_url
 from genrecast.session import written
 
-#: Text fixed on so many pages of a host, and on all of them, is furniture.
-FIXED_ON = 10
+#: Fixed text is the same on so many pages and on more than this share of the pages with its field.
+FIXED_ON = 3
+FIXED_SHARE = 0.5
+#: Text in an article is more likely its own, and fixed only on this share of all pages of the host.
+FIXED_IN_ARTICLE = 0.95
+#: So many texts are counted in each field, the most frequent ones.
+TEXTS = 256
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>"
     r"|<(script|style|noscript|template|svg|iframe|select|textarea|button|title)\b.*?(?:</\1\s*>|\Z)"
@@ -32,6 +38,7 @@ _TOKEN = re.compile(
 )
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+_FRAMES = re.compile(r"(?:^|/)(article|main)(?![^./])")
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE = set("nav footer aside form menu dialog header".split())
 #: Classes, ids and roles that mark a region as no part of the article.
@@ -100,63 +107,95 @@ def page_blocks(page: str | None) -> list[tuple[str, str, bool]]:
     return [(path, text, bool(marked - around)) for path, text, marked in blocks]
 
 
-def _fold(fields: list[list]) -> list[list]:
-    """Neighbouring fields with the same path become one repeated field."""
-    out: list[list] = []
-    for path, text, repeated, optional in fields:
-        if out and out[-1][0] == path:
-            last = out[-1]
-            out[-1] = [path, text if text == last[1] else None, True, optional and last[3]]
-        else:
-            out.append([path, text, repeated, optional])
-    return out
+def _digest(text: str) -> str:
+    return hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
+
+
+def _frame(path: str) -> str:
+    """The article and main elements on a path, such as "main/article"."""
+    return "/".join(_FRAMES.findall(path))
+
+
+def _joined(a: list, b: list, pages: int) -> list:
+    """One field for two with the same path; ``pages`` is the most that can have it."""
+    texts = dict(a[2])
+    for key, (n, page) in b[2].items():
+        known = texts.get(key)
+        texts[key] = [known[0] + n, page if page == known[1] else None] if known else [n, page]
+    if len(texts) > 2 * TEXTS:
+        texts = dict(sorted(texts.items(), key=lambda t: -t[1][0])[:TEXTS])
+    return [a[0], min(a[1] + b[1], pages), texts]
 
 
 def as_wrapper(page: str | None) -> dict:
-    """The wrapper of a single page: fields [path, fixed text or None, repeated, optional]."""
-    return {"pages": 1, "fields": _fold([[path, text, False, False] for path, text, _ in page_blocks(page)])}
+    """The wrapper of a single page; one without unmarked text counts as no page.
+
+    Fields are [path, pages with it, {digest of text: [pages with it, that page if only one]}].
+    """
+    blocks = [(path, text) for path, text, marked in page_blocks(page) if not marked]
+    own = _digest("\n".join(text for _, text in blocks))
+    fields: list[list] = []
+    for path, text in blocks:
+        if not fields or fields[-1][0] != path:
+            fields.append([path, 1, {}])
+        fields[-1][2][_digest(text)] = [1, own]
+    return {"pages": int(bool(blocks)), "fields": fields}
 
 
 def align(a: dict, b: dict) -> dict:
-    """The wrapper that fits all pages of both: differing text is a slot, a missing field optional."""
-    x, y = a["fields"], b["fields"]
-    both = lambda f, g: [f[0], f[1] if f[1] == g[1] else None, f[2] or g[2], f[3] or g[3]]
-    fields: list[list] = []
+    """The wrapper that fits all pages of both, with the pages of each field and text added up."""
+    x, y, pages = a["fields"], b["fields"], a["pages"] + b["pages"]
+    found: list[list] = []
     paths = [f[0] for f in x], [g[0] for g in y]
     same = [("equal", 0, len(x), 0, len(y))]
     for op, i, j, k, m in same if paths[0] == paths[1] else SequenceMatcher(None, *paths, False).get_opcodes():
-        if op == "equal":
-            fields += map(both, x[i:j], y[k:m])
+        found += [_joined(f, g, pages) for f, g in zip(x[i:j], y[k:m])] if op == "equal" else x[i:j] + y[k:m]
+    fields: list[list] = []
+    for f in found:
+        if fields and fields[-1][0] == f[0]:
+            fields[-1] = _joined(fields[-1], f, pages)
         else:
-            fields += [[p, t, r, True] for p, t, r, _ in x[i:j] + y[k:m]]
-    return {"pages": a["pages"] + b["pages"], "fields": _fold(fields)}
+            fields.append(f)
+    return {"pages": pages, "fields": fields}
+
+
+def fixed_texts(wrapper: dict) -> dict[str, list[str]]:
+    """By path, the digests of the texts that are furniture.
+
+    Copies of a single page share all their text, so they alone make none of it fixed.
+    """
+    out: dict[str, list[str]] = {}
+    for path, pages, texts in wrapper["fields"]:
+        least = FIXED_IN_ARTICLE * wrapper["pages"] if "article" in _frame(path) else FIXED_SHARE * pages
+        fixed = [key for key, (n, page) in texts.items() if n >= FIXED_ON and n > least and page is None]
+        if fixed:
+            out.setdefault(path, []).extend(fixed)
+    return out
 
 
-def main_text(page: str | None, wrapper: dict) -> str:
+def main_text(page: str | None, fixed: dict[str, list[str]]) -> str:
     """The article's blocks, joined by empty lines."""
-    fixed = set()
-    if wrapper["pages"] >= FIXED_ON:
-        fixed = {(path, text) for path, text, _, optional in wrapper["fields"] if text is not None and not optional}
-    roots = re.compile(r"(?:^|/)(?:article|main)\b")
-    inside = any(roots.search(path) for path, *_ in wrapper["fields"])
-    blocks = [b for b in page_blocks(page) if not b[2] and b[:2] not in fixed]
-    framed = [b for b in blocks if roots.search(b[0])] if inside else blocks
-    return "\n\n".join(text for _, text, _ in framed or blocks)
+    blocks = [
+        (path, text)
+        for path, text, marked in page_blocks(page)
+        if not marked and not (path in fixed and _digest(text) in fixed[path])
+    ]
+    framed = [b for b in blocks if _frame(b[0])]
+    return "\n\n".join(text for _, text in framed or blocks)
 
 
-def _merged(batches: Iterator[pa.RecordBatch], column: str, read) -> Iterator[pa.RecordBatch]:
+def _merged(batches: Iterator[pa.RecordBatch], column: str, read, write=lambda wrapper: wrapper) -> Iterator[pa.RecordBatch]:
     found: dict[str, dict] = {}
     for b in batches:
         for host, value in zip(b["host"].to_pylist(), b[column].to_pylist()):
             wrapper = read(value)
             found[host] = align(found[host], wrapper) if host in found else wrapper
-    yield pa.RecordBatch.from_pydict(
-        {"host": pa.array(list(found), pa.string()), "wrapper": pa.array(map(json.dumps, found.values()), pa.string())}
-    )
+    texts = [json.dumps(write(wrapper)) for wrapper in found.values()]
+    yield pa.RecordBatch.from_pydict({"host": pa.array(list(found), pa.string()), "wrapper": pa.array(texts, pa.string())})
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, wrapper) for every host of ``pages`` (host, html).
+    """(host, wrapper) for every host of ``pages`` (host, html), each reduced to its fixed texts.
 
     Each task first aligns the pages it has, so that a host with very many pages sends only
     one wrapper per task on; those meet in two rounds.
@@ -165,7 +204,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     parts = pages.select("host", "html").mapInArrow(lambda b: _merged(b, "html", as_wrapper), schema)
     salted = parts.withColumn("salt", F.pmod(F.xxhash64("wrapper"), F.lit(64)))
     some = salted.repartition("host", "salt").select("host", "wrapper").mapInArrow(lambda b: _merged(b, "wrapper", json.loads), schema)
-    return some.repartition("host").mapInArrow(lambda b: _merged(b, "wrapper", json.loads), schema)
+    return some.repartition("host").mapInArrow(lambda b: _merged(b, "wrapper", json.loads, fixed_texts), schema)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

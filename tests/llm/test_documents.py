@@ -244,6 +244,19 @@ def test_marks_leave_the_article():
     assert kept(f"<form><main>{'long ' * 9}{card}</main></form>") == [("long " * 9).strip()]
 
 
+def test_text_of_most_pages_is_furniture():
+    page = lambda i: f"<div class=top>Home Shop</div><div><p>story {i}</p></div>"
+    def fixed(many):
+        wrapper = pages.as_wrapper(many[0])
+        for p in many[1:]:
+            wrapper = pages.align(wrapper, pages.as_wrapper(p))
+        return pages.fixed_texts(wrapper)
+
+    few = fixed([page(0), None, "", page(1), "<div><p>without a menu</p></div>", page(2), page(3)])
+    assert pages.main_text(page(1), few) == "story 1"
+    assert pages.main_text(page(1), fixed([page(1)] * 12)) == "Home Shop\n\nstory 1"
+
+
 def test_url_rules_and_model(spark):
     rule = urls.UrlRule
     rules = [rule("net", "/", False), rule("x.net", "/en/", True)]
