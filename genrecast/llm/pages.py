@@ -4,7 +4,8 @@ A page is a stream of text blocks, each with its path of tags. Regions marked as
 adverts and the like are left out. The other blocks of a host's pages are aligned one after
 the other into a wrapper, a sequence of fields that may repeat. A field knows how many pages
 have it and how many have each of its usual texts: text shared by most of them is fixed and
-so page furniture, the rest fills the field's slots and is the article.
+so page furniture, the rest fills the field's slots. The article is in the region whose slots
+hold the long texts; article and main elements only show where regions may begin.
 """
 
 from __future__ import annotations
@@ -119,26 +120,31 @@ def _frame(path: str) -> str:
 def _joined(a: list, b: list, pages: int) -> list:
     """One field for two with the same path; ``pages`` is the most that can have it."""
     texts = dict(a[2])
-    for key, (n, page) in b[2].items():
+    for key, (n, page, size) in b[2].items():
         known = texts.get(key)
-        texts[key] = [known[0] + n, page if page == known[1] else None] if known else [n, page]
+        texts[key] = [known[0] + n, page if page == known[1] else None, size] if known else [n, page, size]
     if len(texts) > 2 * TEXTS:
         texts = dict(sorted(texts.items(), key=lambda t: -t[1][0])[:TEXTS])
-    return [a[0], min(a[1] + b[1], pages), texts]
+    return [a[0], min(a[1] + b[1], pages), texts, a[3] + b[3], a[4] + b[4]]
 
 
 def as_wrapper(page: str | None) -> dict:
     """The wrapper of a single page; one without unmarked text counts as no page.
 
-    Fields are [path, pages with it, {digest of text: [pages with it, that page if only one]}].
+    Fields are [path, pages with it, texts, characters, blocks], and texts are
+    {digest: [pages with it, that page if only one, characters]}.
     """
     blocks = [(path, text) for path, text, marked in page_blocks(page) if not marked]
     own = _digest("\n".join(text for _, text in blocks))
     fields: list[list] = []
     for path, text in blocks:
         if not fields or fields[-1][0] != path:
-            fields.append([path, 1, {}])
-        fields[-1][2][_digest(text)] = [1, own]
+            fields.append([path, 1, {}, 0, 0])
+        key = _digest(text)
+        if key not in fields[-1][2]:
+            fields[-1][2][key] = [1, own, len(text)]
+            fields[-1][3] += len(text)
+            fields[-1][4] += 1
     return {"pages": int(bool(blocks)), "fields": fields}
 
 
@@ -159,29 +165,56 @@ def align(a: dict, b: dict) -> dict:
     return {"pages": pages, "fields": fields}
 
 
-def fixed_texts(wrapper: dict) -> dict[str, list[str]]:
-    """By path, the digests of the texts that are furniture.
+def _story_frames(slots: dict[str, list[int]]) -> list[str]:
+    """The frames whose slots hold the host's stories, of {frame: [characters, blocks]}.
 
-    Copies of a single page share all their text, so they alone make none of it fixed.
+    Where the text around inner articles is longer, and so are its blocks, they are cards of
+    other stories. Otherwise the text outside all articles is left out.
     """
-    out: dict[str, list[str]] = {}
-    for path, pages, texts in wrapper["fields"]:
-        least = FIXED_IN_ARTICLE * wrapper["pages"] if "article" in _frame(path) else FIXED_SHARE * pages
-        fixed = [key for key, (n, page) in texts.items() if n >= FIXED_ON and n > least and page is None]
-        if fixed:
-            out.setdefault(path, []).extend(fixed)
-    return out
-
+    kept = set(slots)
+    for at in {"", *slots}:
+        inner = [f for f in slots if f != at and (not at or f.startswith(at + "/"))]
+        size, blocks = slots.get(at, [0, 0])
+        inner_size, inner_blocks = (sum(slots[f][i] for f in inner) for i in (0, 1))
+        if size > inner_size:
+            if size * inner_blocks > 2 * inner_size * blocks:
+                kept -= set(inner)
+        elif not at:
+            kept.discard("")
+    return sorted(kept)
+
+
+def layout(wrapper: dict) -> dict:
+    """What extraction needs of a wrapper: by path the digests of fixed texts, and the story's frames.
 
-def main_text(page: str | None, fixed: dict[str, list[str]]) -> str:
-    """The article's blocks, joined by empty lines."""
+    Copies of a single page share all their text, so they alone make none of it fixed.
+    """
+    fixed: dict[str, list[str]] = {}
+    slots: dict[str, list[int]] = {}
+    for path, pages, texts, size, blocks in wrapper["fields"]:
+        frame = _frame(path)
+        least = FIXED_IN_ARTICLE * wrapper["pages"] if "article" in frame else FIXED_SHARE * pages
+        same = {key: t for key, t in texts.items() if t[0] >= FIXED_ON and t[0] > least and t[1] is None}
+        if same:
+            fixed.setdefault(path, []).extend(same)
+        held = slots.setdefault(frame, [0, 0])
+        held[0] += size - sum(n * length for n, _, length in same.values())
+        held[1] += blocks - sum(n for n, *_ in same.values())
+    return {"fixed": fixed, "frames": _story_frames(slots)}
+
+
+def main_text(page: str | None, found: dict) -> str:
+    """The article's blocks, joined by empty lines, by the ``layout`` of the host."""
+    fixed = found["fixed"]
     blocks = [
         (path, text)
         for path, text, marked in page_blocks(page)
         if not marked and not (path in fixed and _digest(text) in fixed[path])
     ]
-    framed = [b for b in blocks if _frame(b[0])]
-    return "\n\n".join(text for _, text in framed or blocks)
+    story = [text for path, text in blocks if _frame(path) in found["frames"]]
+    every = [text for _, text in blocks]
+    # A page with most of its text elsewhere is built unlike the others of its host.
+    return "\n\n".join(story if 3 * sum(map(len, story)) >= sum(map(len, every)) else every)
 
 
 def _merged(batches: Iterator[pa.RecordBatch], column: str, read, write=lambda wrapper: wrapper) -> Iterator[pa.RecordBatch]:
@@ -195,7 +228,7 @@ def _merged(batches: Iterator[pa.RecordBatch], column: str, read, write=lambda w
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, wrapper) for every host of ``pages`` (host, html), each reduced to its fixed texts.
+    """(host, wrapper) for every host of ``pages`` (host, html), each reduced to its ``layout``.
 
     Each task first aligns the pages it has, so that a host with very many pages sends only
     one wrapper per task on; those meet in two rounds.
@@ -204,7 +237,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     parts = pages.select("host", "html").mapInArrow(lambda b: _merged(b, "html", as_wrapper), schema)
     salted = parts.withColumn("salt", F.pmod(F.xxhash64("wrapper"), F.lit(64)))
     some = salted.repartition("host", "salt").select("host", "wrapper").mapInArrow(lambda b: _merged(b, "wrapper", json.loads), schema)
-    return some.repartition("host").mapInArrow(lambda b: _merged(b, "wrapper", json.loads, fixed_texts), schema)
+    return some.repartition("host").mapInArrow(lambda b: _merged(b, "wrapper", json.loads, layout), schema)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -244,17 +244,28 @@ def test_marks_leave_the_article():
     assert kept(f"<form><main>{'long ' * 9}{card}</main></form>") == [("long " * 9).strip()]
 
 
+def _layout(many):
+    wrapper = pages.as_wrapper(many[0])
+    for p in many[1:]:
+        wrapper = pages.align(wrapper, pages.as_wrapper(p))
+    return pages.layout(wrapper)
+
+
 def test_text_of_most_pages_is_furniture():
     page = lambda i: f"<div class=top>Home Shop</div><div><p>story {i}</p></div>"
-    def fixed(many):
-        wrapper = pages.as_wrapper(many[0])
-        for p in many[1:]:
-            wrapper = pages.align(wrapper, pages.as_wrapper(p))
-        return pages.fixed_texts(wrapper)
-
-    few = fixed([page(0), None, "", page(1), "<div><p>without a menu</p></div>", page(2), page(3)])
+    few = _layout([page(0), None, "", page(1), "<div><p>without a menu</p></div>", page(2), page(3)])
     assert pages.main_text(page(1), few) == "story 1"
-    assert pages.main_text(page(1), fixed([page(1)] * 12)) == "Home Shop\n\nstory 1"
+    assert pages.main_text(page(1), _layout([page(1)] * 12)) == "Home Shop\n\nstory 1"
+
+
+def test_story_beside_article_cards():
+    story = lambda i: f"{i} long story " * 20
+    cards = lambda i: "".join(f"<article><h3>card {i} {j}</h3></article>" for j in range(3))
+    plain = [f"<div><p>{story(i)}</p></div><div>{cards(i)}</div>" for i in range(5)]
+    assert pages.main_text(plain[2], _layout(plain)) == story(2).strip()
+    framed = [f"<main><h1>t{i}</h1><article><p>{story(i)}</p></article></main><div>latest {i}</div>" for i in range(5)]
+    assert pages.main_text(framed[2], _layout(framed)) == f"t2\n\n{story(2).strip()}"
+    assert pages.main_text(plain[2], _layout(framed)).startswith(story(2).strip())
 
 
 def test_url_rules_and_model(spark):
