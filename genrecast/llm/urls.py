@@ -3,24 +3,22 @@
 URLs that rules accept or reject train two Markov models over characters. Each predicts a
 character from up to four before it, and falls back on shorter contexts where it has seen
 little. A URL's score is its mean log-likelihood ratio per character, and the score that
-best separates URLs held out of training is the cutoff.
+best separates URLs held out of training is the cutoff. All counts are exact and stay in
+tables, so that the models grow with the URLs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from genrecast.llm.text import lower_ascii
+from genrecast.session import written
 
 ORDER = 4
-SLOTS = 1 << 16
 SMOOTHING = 2.0
 _BIN = 0.02
 
@@ -55,73 +53,54 @@ def match_rules(pages: DataFrame, rules: list[UrlRule]) -> DataFrame:
     return out.withColumns({"rule": rule, "rule_verdict": verdict})
 
 
-def _slots(urls: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray, np.ndarray]:
-    """Per order the slots of each context and of context with character; URL starts; lengths."""
-    raw = [bytes(ORDER) + (u or "").lower().encode("utf-8", "surrogatepass") for u in urls]
-    data = np.frombuffer(b"".join(raw) + b"\0", np.uint8).astype(np.uint64)
-    size = np.array([len(r) for r in raw], np.int64)
-    begin = np.cumsum(size) - size
-    inside = np.ones(len(data), bool)
-    inside[-1] = False
-    for k in range(ORDER):
-        inside[begin + k] = False
-    at = np.flatnonzero(inside)
-    slot = lambda h: ((h * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)).astype(np.int64)
-    context, contexts, grams = np.zeros(len(at), np.uint64), [], []
+def _grams(urls: DataFrame) -> DataFrame:
+    """``urls`` with a row for each character of url: ``gram`` is that and the ``ORDER`` before it."""
+    characters = F.regexp_extract_all(F.lower("url"), F.lit("(?s)."), F.lit(0))
+    split = urls.withColumn("_padded", F.concat(F.array_repeat(F.lit("\0"), ORDER), characters)).drop("url")
+    gram = lambda x, i: F.concat(*[F.get("_padded", i + j) for j in range(ORDER)], x)
+    after = F.slice("_padded", ORDER + 1, F.size("_padded"))
+    return split.withColumn("gram", F.explode(F.transform(after, gram))).drop("_padded")
+
+
+def _ratios(counts: DataFrame) -> DataFrame:
+    """(gram, ratio): the log-likelihood ratio of the last character of every gram.
+
+    ``counts`` has gram, bad and good, the places of each gram in rejected and accepted URLs.
+    Every order adds its counts to the estimate of the order below.
+    """
+    found = None
     for order in range(ORDER + 1):
-        if order:
-            context = context * np.uint64(257) + data[at - order] + np.uint64(1)
-        contexts.append(slot(context * np.uint64(2)) + 2 * order * SLOTS)
-        grams.append(slot((context * np.uint64(257) + data[at]) * np.uint64(2) + np.uint64(1)) + (2 * order + 1) * SLOTS)
-    return contexts, grams, begin - ORDER * np.arange(len(raw)), size - ORDER
-
-
-def _counts(marked: DataFrame) -> np.ndarray:
-    """n-gram counts (2, slots) of rejected and accepted URLs (url, accepted)."""
-    n = 2 * (ORDER + 1) * SLOTS
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, n), np.int64)
-        for b in batches:
-            label = np.array(b["accepted"].to_pylist(), np.int64)
-            contexts, grams, _, size = _slots(b["url"].to_pylist())
-            row = np.repeat(label, size)
-            for s in contexts + grams:
-                total += np.bincount(row * n + s, minlength=2 * n).reshape(2, n)
-        accepted, slot = np.nonzero(total)
-        yield pa.RecordBatch.from_pydict({"accepted": accepted, "slot": slot, "n": total[accepted, slot]})
-
-    parts = marked.mapInArrow(run, "accepted long, slot long, n long")
-    rows = parts.groupBy("accepted", "slot").agg(F.sum("n").alias("n")).toPandas()  # at most 2 * n rows
-    out = np.zeros((2, n), np.float32)
-    out[rows.accepted, rows.slot] = rows.n
-    return out
-
-
-def _ratios(counts: np.ndarray, urls: list[str | None]) -> np.ndarray:
-    """Mean log-likelihood ratio per character; 0 for an empty URL."""
-    contexts, grams, begin, size = _slots(urls)
-    logs = []
-    for c in counts:
-        p = np.full(int(size.sum()), 1 / 256, np.float64)
-        for context, gram in zip(contexts, grams):
-            p = (np.minimum(c[gram], c[context]) + SMOOTHING * p) / (c[context] + SMOOTHING)
-        logs.append(np.log(p))
-    sums = np.r_[0.0, np.cumsum(logs[1] - logs[0])]
-    return (sums[begin + size] - sums[begin]) / np.maximum(size, 1)
-
-
-def score_urls(pages: DataFrame, counts: np.ndarray) -> DataFrame:
-    """``pages`` with ``url_score``; higher means more like accepted URLs."""
-    shared = pages.sparkSession.sparkContext.broadcast(counts)
-    schema = T.StructType([*pages.schema.fields, T.StructField("url_score", T.DoubleType())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            scores = pa.array(_ratios(shared.value, b["url"].to_pylist()), pa.float64())
-            yield pa.RecordBatch.from_arrays([*b.columns, scores], [*b.schema.names, "url_score"])
-
-    return pages.mapInArrow(run, schema)
+        gram = F.substring("gram", ORDER + 1 - order, order + 1)
+        same = Window.partitionBy(F.substring("gram", 1, order))
+        level = counts.groupBy(gram.alias("gram")).agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+        level = level.withColumns({"all_bad": F.sum("bad").over(same), "all_good": F.sum("good").over(same)})
+        if found is None:
+            level = level.withColumns({"p_bad": F.lit(1 / 256), "p_good": F.lit(1 / 256)})
+        else:
+            level = level.withColumn("shorter", F.substring("gram", 2, order)).join(found, "shorter")
+        p = lambda c: (F.col(c) + SMOOTHING * F.col(f"p_{c}")) / (F.col(f"all_{c}") + SMOOTHING)
+        level = level.select("gram", p("bad").alias("p_bad"), p("good").alias("p_good"))
+        found = level.withColumnRenamed("gram", "shorter")
+    return level.select("gram", (F.log("p_good") - F.log("p_bad")).alias("ratio"))
+
+
+def score_urls(matched: DataFrame) -> DataFrame:
+    """``matched`` (with url, accepted and trains) with ``url_score``, the mean ratio per character.
+
+    Higher means more like accepted URLs; a null or empty URL scores 0. Rows that train and
+    have ``accepted`` 0 or 1 make the models.
+    """
+    # A checksum stands for the URL, so that a long one is not repeated for each character.
+    keyed = matched.groupBy("url").agg(
+        *[F.count_if(F.col("trains") & (F.col("accepted") == i)).alias(c) for i, c in enumerate(("bad", "good"))]
+    )
+    urls = written(keyed.where("url != ''").withColumn("key", F.md5("url")), "distinct-urls")
+    grams = _grams(urls)
+    counts = written(grams.groupBy("gram").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")), "url-grams")
+    ratios = written(_ratios(counts), "url-ratios")
+    scores = grams.select("key", "gram").join(ratios, "gram").groupBy("key").agg(F.avg("ratio").alias("url_score"))
+    joined = matched.withColumn("key", F.md5("url")).join(written(scores, "url-scores"), "key", "left").drop("key")
+    return joined.withColumn("url_score", F.coalesce("url_score", F.lit(0.0)))
 
 
 def _cutoff(scored: DataFrame) -> float:
@@ -147,14 +126,12 @@ def filter_urls(pages: DataFrame, rules: list[UrlRule]) -> DataFrame:
     or empty URL scores 0. ``pages`` needs page_id and url; other columns are ignored.
     """
     matched = match_rules(pages.select("page_id", "url"), rules)
-    marked = matched.where("rule_verdict is not null").select("url", (F.col("rule_verdict") == "allow").cast("long").alias("accepted"))
     held = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
-    counts = _counts(marked.where(~held))
-    if counts[0].any() and counts[1].any():
-        cutoff = _cutoff(score_urls(marked.where(held), counts))
-    else:
-        cutoff = -np.inf
+    marked = matched.withColumns({"accepted": (F.col("rule_verdict") == "allow").cast("long"), "trains": ~held})
+    scored = score_urls(marked)
+    classes = marked.where("trains and url != ''").agg(F.count_distinct("accepted")).first()[0]
+    cutoff = _cutoff(scored.where("not trains and accepted is not null")) if classes == 2 else -np.inf
     model = F.when(F.col("url_score") >= F.lit(float(cutoff)), "allow").otherwise("block")
-    return score_urls(matched, counts).select(
+    return scored.select(
         "page_id", "host", "path", "rule", F.coalesce("rule_verdict", model).alias("verdict"), "url_score"
     )

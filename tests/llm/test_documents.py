@@ -279,3 +279,23 @@ def test_url_rules_and_model(spark):
     assert (r[0].host, r[0].path, r[0].rule, r[0].verdict) == ("a.x.net", "/en/1", "x.net/en/", "allow")
     assert r[1].rule == "net/" and r[2].rule is None and (r[3].host, r[4].path) == ("", "") and r[5].host == "b:"
     assert [r[406].verdict, r[407].verdict] == ["allow", "block"]
+
+
+def test_url_scores_are_exact(spark):
+    rng = random.Random(7)
+    listed = ["http://x/" + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789é", k=40)) for _ in range(2000)]
+    rows = [(u, i % 2, i % 5 > 0) for i, u in enumerate(listed)]
+    counts = [{}, {}]
+    parts = lambda u: [(k, ("\0" * 4 + u)[i + 4 - k : i + 4], c) for i, c in enumerate(u) for k in range(5)]
+    for u, accepted, trains in rows:
+        for k, context, c in parts(u) if trains else []:
+            for key in ((k, context), (k, context, c)):
+                counts[accepted][key] = counts[accepted].get(key, 0) + 1
+    got = {r.url: r.url_score for r in urls.score_urls(spark.createDataFrame(rows, "url string, accepted long, trains boolean")).collect()}
+    for u in listed[:200]:
+        total = 0.0
+        for sign, n in zip((-1, 1), counts):
+            for k, context, c in parts(u):
+                p = (n.get((k, context, c), 0) + 2 * (p if k else 1 / 256)) / (n.get((k, context), 0) + 2)
+                total += sign * math.log(p) if k == 4 else 0
+        assert got[u] == pytest.approx(total / len(u), abs=1e-9)
