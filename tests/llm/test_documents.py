@@ -70,6 +70,20 @@ def test_license_places_and_labels(spark):
     assert rows[n + 3].labels == [] and rows[n + 3].first_word is None and rows[0].n_words == 0
 
 
+def test_notices_with_one_changed_word(spark):
+    texts = {"Licensed under the Creative Commons Attribution": ["cc-by"], "licensed under a Creative Uncommon Attribution": []}
+    texts |= {"licensed now under CC BY 4.0": ["cc-by"], "licensed under CC BY-SA 4.0": ["cc-by-sa"], "under a creative licensed": []}
+    for notice, (label, told) in licenses.NOTICES.items():
+        words = notice.split()
+        i = next(i for i, w in enumerate(words) if 0 < i and w not in told)
+        for changed in ([*words[:i], "changed", *words[i + 1 :]], [*words[:i], "added", *words[i:]], words[:i] + words[i + 1 :]):
+            texts[" ".join(["some", *changed, "text"])] = [label]
+    found = {r.doc_id: r.labels for r in licenses.find_licenses(_docs(spark, texts)).collect()}
+    for i, (text, labels) in enumerate(texts.items()):
+        base = {label for phrase, label in licenses.BASE_PHRASES.items() if phrase in text.lower()}
+        assert found[i] == sorted(base.union(labels)), text
+
+
 def test_quality_counts_match_brute_force(spark):
     rng = random.Random(2)
     texts = ODD + [" ".join(rng.choices("ab#c", k=40)) + "\nx y\nx y\n \n" for _ in range(20)]
