@@ -174,14 +174,14 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
     return joined.withColumns({"base_failed": failed, "kept": ~failed & ~over}).drop("_stratum", "_cutoffs")
 
 
-def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
+def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang", also: tuple[str, ...] = ()) -> DataFrame:
     """Every document with its counts, ``base_failed`` and ``kept``.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; other values are ignored).
     A null text counts as empty, a null stratum is a stratum of its own; repeated rows
-    are judged alike. Columns of ``docs`` beside doc_id, text and ``stratum`` are dropped.
+    are judged alike. Columns of ``docs`` beside doc_id, ``stratum`` and those in ``also`` are dropped.
     """
-    measured = written(measure(docs.select("doc_id", stratum, "text")).drop("text"), "quality-counts")
+    measured = written(measure(docs.select("doc_id", stratum, "text", *also)).drop("text"), "quality-counts")
     marks = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    cutoffs = written(certify_cutoffs(measured.join(marks, "doc_id"), stratum, "quality"), "quality-cutoffs")
+    cutoffs = written(certify_cutoffs(measured.drop(*also).join(marks, "doc_id"), stratum, "quality"), "quality-cutoffs")
     return judge(measured, cutoffs, stratum)

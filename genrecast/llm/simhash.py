@@ -52,7 +52,8 @@ def fingerprints(docs: DataFrame, k: int = SHINGLE_WORDS) -> DataFrame:
             found = np.array([fingerprint(t.as_py(), k) for t in b["text"]], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array(found)], ["doc_id", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, bits long")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, bits long")
 
 
 def near_links(points: np.ndarray, radius: int) -> np.ndarray:

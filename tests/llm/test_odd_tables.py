@@ -89,3 +89,17 @@ def test_pipeline_drops_what_each_stage_finds(spark, scratch):
     spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     assert sorted(r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()) == [1, 3]
+
+
+def test_pipeline_keeps_rows_without_id_and_one_of_repeated_rows(spark, scratch):
+    words = lambda seed, n=200: " ".join(f"w{(i * i + seed * 7919) % 100_003}" for i in range(n))
+    passage = words(50, 30)
+    rows = [(1, words(1)), (1, words(1)), (None, words(2)), (None, words(3)), (None, words(4, 10)), (None, f"{words(5)} {passage}")]
+    docs = spark.createDataFrame([(i, t, "aa", "s") for i, t in rows], DOCS)
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    for name, table in {"documents": docs, "labels": labels, "benchmark": benchmark}.items():
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, scratch)
+    assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted([(0, words(2)), (0, words(3)), (1, words(1))])
