@@ -14,21 +14,29 @@ from pyspark.sql import functions as F
 
 from genrecast.llm import (
     decontamination,
+    filter_audit,
     language,
     licenses,
     mixing,
     pages,
     quality,
     simhash,
+    token_counts,
     token_files,
     toxicity,
     urls,
 )
+from genrecast.llm.text import spaced_words
 from genrecast.session import fresh_dir
 from genrecast.sources.tables import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
+COUNTED_TOKENIZER = "piece_bpe_32k.model"
+TOKEN_LIMIT = 4096
 END_ID = 2
+#: What the audited filters object to: few words, repeated words, capitals and symbols, in this order.
+FILTER_NAMES = "ABCDE"
+FILES_A_BATCH = 1000
 URL_RULES = [
     urls.UrlRule("net", "/", allow=False),
     urls.UrlRule("example.net", "/en/", allow=True),
@@ -125,3 +133,35 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the URL of every page is allowed, and by which rule."""
     return urls.filter_urls(_read(spark, data_dir, "pages"), URL_RULES).drop("url_score")
+
+
+def token_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens every document has, and whether they fit in a training window."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], COUNTED_TOKENIZER)
+    return token_counts.count_tokens(_read(spark, data_dir, "documents"), model, TOKEN_LIMIT)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source, in every order of the filters.
+
+    They remove documents with few words (A), few different words (B), many capitals (C) or
+    symbols (D), and copies of a document with a smaller id (E).
+    """
+    # The pattern matches the table only, be it a file or a folder.
+    path = table_path(data_dir, "documents")[:-1] + "[t]"
+    columns = "doc_id long, text string, source string"
+    docs = spark.readStream.schema(columns).option("maxFilesPerTrigger", FILES_A_BATCH).parquet(path)
+    text = F.coalesce("text", F.lit(""))
+    words = spaced_words(text)
+    filters = {
+        "few words": F.size(words) < 50,
+        "repeated words": F.size(F.array_distinct(words)) * 100 < F.size(words) * 65,
+        "capitals": F.regexp_count(text, F.lit("[A-Z]")) * 100 > F.length(text) * 5,
+        "symbols": text.rlike("[#$%&*|]"),
+    }
+    # About ten thousand documents a bucket; the files' footers hold the number of rows.
+    buckets = max(64, _read(spark, data_dir, "documents").count() // 10_000)
+    out = fresh_dir(spark, "filter-audit")
+    filter_audit.count_failures(docs, _read(spark, data_dir, "labels"), filters, out, buckets)
+    changes = spark.read.schema(filter_audit.COUNTS).parquet(f"{out}/changes")
+    return filter_audit.audit_filters(changes, FILTER_NAMES)
