@@ -40,6 +40,21 @@ def score_text(df: DataFrame, text_model: PipelineModel, gbt, lr, nb, labels: li
     )
 
 
+def add_genre(table: DataFrame, text_model: PipelineModel, gbt, lr, nb, labels: list[str]) -> DataFrame:
+    """Every row of ``table`` with its columns as they are, and ``genre_prediction`` for its lyrics.
+
+    Only a column named lyrics is needed. Null lyrics have no prediction; any others do, however
+    short. The row travels in a column of its own, so none of its names can clash.
+    """
+    if "lyrics" not in table.columns:
+        raise ValueError(f"the table has no column lyrics, only {', '.join(table.columns) or 'none at all'}")
+    if "genre_prediction" in table.columns:
+        raise ValueError("the table has a column genre_prediction already")
+    rows = table.select(F.struct("*").alias("row"), F.coalesce("lyrics", F.lit("")).alias("lyrics"))
+    scored = score_text(rows, text_model, gbt, lr, nb, labels)
+    return scored.select("row.*", F.when(F.col("row.lyrics").isNotNull(), F.col("genre_prediction")).alias("genre_prediction"))
+
+
 def answers(
     judged: DataFrame, text_model: PipelineModel, gbt, lr, nb, labels: list[str], key: str = "request_id"
 ) -> DataFrame:

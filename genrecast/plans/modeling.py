@@ -7,10 +7,13 @@ query reuses them; test rows whose genre never occurs in train are left out.
 from __future__ import annotations
 
 import logging
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from genrecast.operators import certainty, slots
 from genrecast.operators.evaluation import weighted_f1
 from genrecast.operators.features import as_arrays, decode
 from genrecast.operators.models import (
@@ -109,6 +112,42 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(parts)
 
 
+def f1_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The F1 of each compared model and its lead over the vote, with 95 % intervals."""
+    t = trained(spark, data_dir)
+    df = add_prediction(t.ensemble().predict(t.test_vectors()), t.rf, "rf_pred")
+    columns = {"lr": "lr_pred", "nb": "nb_pred", "rf": "rf_pred", "gbt": "gbt_pred", "vote": "prediction"}
+    named = df.select("genre", *[decode(t.labels, F.col(c)).alias(m) for m, c in columns.items()])
+    return certainty.f1_intervals(certainty.count_outcomes(named, {m: m for m in columns}))
+
+
+def select_tree_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slots that tell each genre apart, and its F1 by trees on all slots and on these only."""
+    t = trained(spark, data_dir)
+    chosen = slots.best_slots(t.train_vectors).persist()
+    by_label = {r["label"]: r["slots"] for r in chosen.collect()}
+    t.gbt  # fitted first, so that the times below are of the trees alone
+    began = time.monotonic()
+    trees = slots.fit_sliced_trees(t.train_vectors, by_label, t.params)
+    seconds = time.monotonic() - began
+    for label, model in trees.items():
+        model.save(f"{t.root}/sliced_trees-{uuid.uuid4().hex}/{int(label)}")
+    both = slots.predict_sliced(add_ovr_prediction(t.test_vectors(), t.gbt, "all"), trees, "best").select("label", "all", "best")
+    both = both.persist()
+    for name, took in (("all", t.seconds.get("gbt", 0.0)), ("best", seconds)):
+        f1 = weighted_f1(both, "label", name).first()["f1"]
+        log.info("trees on %s slots: weighted F1 %.4f, fitted in %.0f s", name, f1 or 0.0, took)
+    sides = F.explode(F.array(*[F.struct(F.lit(s).alias("side"), F.col(s).alias("g")) for s in ("label", "all", "best")]))
+    hits = F.struct((F.col("label") == F.col("all")).alias("all"), (F.col("label") == F.col("best")).alias("best"))
+    seen = both.select(hits.alias("hit"), sides.alias("s")).groupBy(F.col("s.g").alias("label")).agg(
+        *[F.count(F.when(F.col("s.side") == s, 1)).alias(f"n_{s}") for s in ("label", "all", "best")],
+        *[F.count(F.when((F.col("s.side") == "label") & F.col(f"hit.{s}"), 1)).alias(f"tp_{s}") for s in ("all", "best")],
+    )
+    f1 = lambda s: F.try_divide(2.0 * F.col(f"tp_{s}"), F.col("n_label") + F.col(f"n_{s}")).alias(f"f1_{s}")
+    genre = decode(t.labels, F.col("label")).alias("genre")
+    return chosen.join(seen, "label", "left").select(genre, "slots", f1("all"), f1("best"))
+
+
 def save_load_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score test rows with the fitted objects and with copies read back from storage."""
     t = trained(spark, data_dir)
@@ -158,6 +197,7 @@ __all__ = [
     "ModelParams",
     "compare_models",
     "ensemble_f1",
+    "f1_intervals",
     "featurize_test",
     "fit_features",
     "lr_coefficients",
@@ -167,6 +207,7 @@ __all__ = [
     "predict_nb",
     "predict_rf",
     "save_load_parity",
+    "select_tree_slots",
     "train_ensemble",
     "train_weighted_gbt",
     "vote_agreement",

@@ -14,9 +14,9 @@ from genrecast.functions.text import is_scorable
 from genrecast.operators import drift
 from genrecast.operators import requests as req
 from genrecast.operators.features import as_arrays
-from genrecast.operators.scoring import answers, response_json, score_text
+from genrecast.operators.scoring import add_genre, answers, response_json, score_text
 from genrecast.plans.training import Ensemble, trained
-from genrecast.sources.tables import read_requests, table_path
+from genrecast.sources.tables import read_requests, read_songs, table_path
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +84,13 @@ def score_songs_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("request_id", "genre_prediction")
 
 
+def score_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw song table, every row, with the genre that the saved ensemble gives its lyrics."""
+    ens = saved_ensemble(spark, data_dir)
+    table = read_songs(spark, table_path(data_dir, "songs"))
+    return add_genre(table, ens.text_model, ens.gbt, ens.lr, ens.nb, ens.labels)
+
+
 def classify_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     ens = saved_ensemble(spark, data_dir)
     judged = req.with_error(first_requests(spark, data_dir))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 import threading
+import time
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -27,6 +28,7 @@ from genrecast.operators.scoring import add_votes
 from genrecast.operators.splitting import hash_split
 from genrecast.session import fresh_dir
 from genrecast.sources import artifacts
+from genrecast.sources.model_store import ModelStore
 from genrecast.sources.tables import read_songs, table_path
 
 log = logging.getLogger("genrecast")
@@ -113,6 +115,11 @@ class Ensemble:
     def labels(self) -> list[str]:
         return labels_of(self.features)
 
+    @property
+    def version(self) -> str:
+        """The name of the folder in which it is saved."""
+        return self.root.rstrip("/").rsplit("/", 1)[-1]
+
     @property
     def text_model(self) -> PipelineModel:
         return text_stages(self.features)
@@ -149,6 +156,7 @@ class Trained:
         self.params = params
         self.root = root
         self._parts: dict[str, object] = {}
+        self.seconds: dict[str, float] = {}  # that each model took to fit
 
     def _get(self, name: str, make):
         with _LOCK:
@@ -180,7 +188,9 @@ class Trained:
 
     def _model(self, name: str, fitter):
         def make():
-            model = fitter(self.train_vectors, self.params)
+            vectors, began = self.train_vectors, time.monotonic()
+            model = fitter(vectors, self.params)
+            self.seconds[name] = time.monotonic() - began
             artifacts.save(model, self.root, name)
             return model
 
@@ -237,6 +247,11 @@ def trained(spark: SparkSession, data_dir: str, params: ModelParams = ModelParam
         return _MEMO[key]
 
 
+def model_store(spark: SparkSession, root: str) -> ModelStore[Ensemble]:
+    """The ensembles kept under ``root``."""
+    return ModelStore(spark, root, Ensemble.load)
+
+
 def log_vote_f1(predictions: DataFrame) -> float:
     f1 = weighted_f1(predictions, "label", "prediction").first()["f1"]
     log.info("weighted F1 of the vote on test: %.4f", f1 or 0.0)

@@ -27,15 +27,9 @@ def write_delimited(df: DataFrame, path: str) -> None:
     )
 
 
-def read_delimited(
-    spark: SparkSession, path: str, schema: StructType, required: tuple[str, ...] = ()
-) -> DataFrame:
-    """The columns of ``schema``, found by their header names in any order.
-
-    Other columns are dropped. A column that the file lacks is null, unless it is
-    ``required``: then a ValueError names it.
-    """
-    raw = (
+def read_text_columns(spark: SparkSession, path: str) -> DataFrame:
+    """Every column of the file, named by its header, as text."""
+    return (
         spark.read.options(**_COMMON)
         .option("multiLine", True)
         .option("mode", "FAILFAST")
@@ -44,6 +38,17 @@ def read_delimited(
         .option("nullValue", None)
         .csv(path)
     )
+
+
+def read_delimited(
+    spark: SparkSession, path: str, schema: StructType, required: tuple[str, ...] = ()
+) -> DataFrame:
+    """The columns of ``schema``, found by their header names in any order.
+
+    Other columns are dropped. A column that the file lacks is null, unless it is
+    ``required``: then a ValueError names it.
+    """
+    raw = read_text_columns(spark, path)
     if missing := [c for c in required if c not in raw.columns]:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
     found = {f.name: F.col(f"`{f.name}`") if f.name in raw.columns else F.lit(None) for f in schema}

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import json
 
-from genrecast.plans import jobs, requests
+import pytest
+
+from genrecast.operators.scoring import add_genre
+from genrecast.plans import jobs, modeling, requests
 from genrecast.sources.delimited import write_delimited
 from genrecast.sources.tables import read_songs, table_path
 
@@ -22,3 +25,29 @@ def test_prepare_train_score(spark, sf_small, scratch):
     for r in out:
         body = json.loads(r.response)
         assert ("error" in body) == (r.error is not None)
+
+    jobs.run_score_table(spark, f"{scratch}/models", songs_csv, f"{scratch}/genres", fmt="csv")
+    scored = spark.read.parquet(f"{scratch}/genres")
+    raw = read_songs(spark, table_path(sf_small, "songs"))
+    assert scored.columns == [*raw.columns, "genre_prediction"]
+    assert scored.count() == raw.count()
+    assert scored.where("(lyrics is null) != (genre_prediction is null)").isEmpty()
+
+
+def test_any_table_with_lyrics_is_scored(spark, sf_small):
+    """The rows are made up; several of their columns have names that the models use too."""
+    ens = requests.saved_ensemble(spark, sf_small)
+    parts = (ens.text_model, ens.gbt, ens.lr, ens.nb, ens.labels)
+    rows = [("love in the night", 1, "x", "pop"), ("love in the night", 2, None, "folk"), (None, 3, "y", None), ("", 4, "z", None)]
+    table = spark.createDataFrame(rows, "lyrics string, label int, features string, `a.b` string")
+    found = add_genre(table, *parts)
+    assert found.columns == ["lyrics", "label", "features", "a.b", "genre_prediction"]
+    got = found.collect()
+    assert [tuple(r)[:4] for r in got] == rows
+    assert got[0][4] == got[1][4] in ens.labels and got[2][4] is None and got[3][4] in ens.labels
+    for wrong in (table.drop("lyrics"), found):
+        with pytest.raises(ValueError):
+            add_genre(wrong, *parts)
+    known = {r.song_id: r.genre_prediction for r in modeling.train_ensemble(spark, sf_small).collect()}
+    scored = requests.score_any_table(spark, sf_small).collect()
+    assert all(r.genre_prediction == known[r.song_id] for r in scored if r.song_id in known)
