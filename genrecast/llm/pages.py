@@ -29,6 +29,8 @@ FIXED_ON = 3
 FIXED_SHARE = 0.5
 #: Text in an article is more likely its own, and fixed only on this share of all pages of the host.
 FIXED_IN_ARTICLE = 0.95
+#: A form with so many characters in paragraphs and headings, most of its text, is built around a story.
+STORY_IN_FORM = 200
 #: So many texts are counted in each field, the most frequent ones.
 TEXTS = 256
 _TOKEN = re.compile(
@@ -38,10 +40,11 @@ _TOKEN = re.compile(
     re.S | re.I,
 )
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+_INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _FRAMES = re.compile(r"(?:^|/)(article|main)(?![^./])")
+_PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_FURNITURE = set("nav footer aside form menu dialog header".split())
+_FURNITURE = set("nav footer aside form menu dialog header label legend".split())
 #: Classes, ids and roles that mark a region as no part of the article.
 _MARKS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies"
@@ -56,11 +59,14 @@ _MARKS = set(
 def page_blocks(page: str | None) -> list[tuple[str, str, bool]]:
     """(path, text, marked as furniture) of every block with text, in page order.
 
-    An element around the page's article is no furniture, whatever its name or class.
+    An element around the page's article is no furniture, whatever its name or class. Nor is a
+    form that holds a story, as some servers put a whole page into one; its labels still are.
     """
     blocks, stack, parts, at = [], [], [], 0
     #: For every article or main element the marked elements around it and the length of its text.
     articles: list[list] = []
+    #: For every form without a telling name the length of its text, and of that in paragraphs and headings.
+    forms: dict[int, list[int]] = {}
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -69,6 +75,9 @@ def page_blocks(page: str | None) -> list[tuple[str, str, bool]]:
             for e in stack:
                 if e[3] is not None:
                     articles[e[3]][1] += len(text)
+                if e[2] in forms:
+                    forms[e[2]][0] += len(text)
+                    forms[e[2]][1] += len(text) * (stack[-1][0] in _PROSE)
         parts.clear()
 
     page = page or ""
@@ -94,6 +103,8 @@ def page_blocks(page: str | None) -> list[tuple[str, str, bool]]:
             if name == "header" and inside or name in ("body", "html", "article", "main"):
                 marks = set()
             furniture = bool(marks) or name in _FURNITURE and not (name == "header" and inside)
+            if name == "form" and not marks:
+                forms[m.end()] = [0, 0]
             article = None
             if name in ("article", "main"):
                 article = len(articles)
@@ -105,6 +116,7 @@ def page_blocks(page: str | None) -> list[tuple[str, str, bool]]:
     # Cards of other stories are articles too, but far shorter than the page's own.
     longest = max((size for _, size in articles), default=0)
     around = set().union(*(marked for marked, size in articles if size and 2 * size >= longest))
+    around |= {form for form, (size, prose) in forms.items() if prose >= STORY_IN_FORM and 2 * prose > size}
     return [(path, text, bool(marked - around)) for path, text, marked in blocks]
 
 

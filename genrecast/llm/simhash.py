@@ -160,6 +160,8 @@ def group_near_duplicates(docs: DataFrame, k: int = SHINGLE_WORDS, radius: int =
     points = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
     roots = written(components(links(points, radius)), "components")
     rooted = points.join(roots, F.col("bits") == F.col("node"), "left").withColumn("root", F.coalesce("root", "bits"))
-    ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = written(rooted.select("bits", "root").join(ids, "root").select("bits", "component_id"), "component-ids")
+    rooted = written(rooted.select("bits", "root", "first_id"), "rooted-fingerprints")
+    # Both sides are read from tables, so that Spark can split the fingerprints of one large group.
+    ids = written(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "component-roots")
+    named = written(rooted.join(ids, "root").select("bits", "component_id"), "component-ids")
     return marked.join(named, "bits").select("doc_id", "bits", "component_id")

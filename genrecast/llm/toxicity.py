@@ -35,13 +35,15 @@ class _Codes(dict):
 
 
 def _hashed(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slot of each word; slots of all four-byte runs of the words; where each word's begin."""
-    raw = [f"<{w.strip(string.punctuation)}>".encode("utf-8", "surrogatepass") + b"\0" for w in words]
+    """Slot of each word; slots of all four-byte runs inside the words; where each word's begin."""
+    raw = [f"<{w.strip(string.punctuation)}>".encode("utf-8", "surrogatepass") + b"\0\0" for w in words]
     data = np.frombuffer(b"".join(raw) + b"\0\0\0", np.uint8).astype(np.uint32)
     code = data[:-3] << 24 | data[1:-2] << 16 | data[2:-1] << 8 | data[3:]
     size = np.fromiter(map(len, raw), np.int64, len(raw))
     word = np.fromiter(map(zlib.crc32, raw), np.int64, len(raw)) % _WORDS
-    return word, ((code * np.uint32(2654435761)) >> np.uint32(16)).astype(np.int64), np.cumsum(size) - size
+    # A run that would go on into the next word gives way to the last one of its own word.
+    inside = np.minimum(np.arange(len(code)), np.repeat(np.cumsum(size) - 4, size))
+    return word, ((code[inside] * np.uint32(2654435761)) >> np.uint32(16)).astype(np.int64), np.cumsum(size) - size
 
 
 def _odds(toxic: np.ndarray, clean: np.ndarray, n: tuple[int, int]) -> np.ndarray:

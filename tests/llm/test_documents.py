@@ -177,10 +177,9 @@ def test_token_files_round_trip(spark, scratch):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = ODD + [" lead", "x \n y", "tab\t z", "<|endoftext|> it's 42,000 €", "\x1c a \x85 b"]
+    texts = ODD + [" lead", "x \n y", "tab\t z", "<|endoftext|> it's 42,000 €", "a  <|endoftext|>  b<|endoftext|><|endoftext|> c", "\x1c a \x85 b"]
     token_files.write_tokens(_docs(spark, texts), f"{scratch}/tokens", path, 2)
     tokenizer, start = Tokenizer.from_file(path), 0
-    tokenizer.encode_special_tokens = True
     for r in token_files.read_tokens(spark, f"{scratch}/tokens").orderBy("doc_id").collect():
         ids = tokenizer.encode(texts[r.doc_id] or "", add_special_tokens=False).ids + [2]
         assert (r.start, r.n_tokens, r.ids) == (start, len(ids), ids)
@@ -213,6 +212,20 @@ def test_toxic_words_are_learned(spark):
     assert sum(right) >= 98 and len(scores) == 402 and all(0 <= s <= 1 for s in scores.values())
 
 
+def test_toxicity_depends_on_the_text_alone(spark):
+    """A text scores the same alone, after other texts, and wherever its row lies."""
+    rng = random.Random(8)
+    texts = [_sentence(rng, 60) + " grumblefish" * (i % 3 == 0) for i in range(120)]
+    model = toxicity.ToxicityModel(texts, [int(i % 3 == 0) for i in range(120)])
+    new = [_sentence(rng, rng.randrange(1, 80), "abcdefgh") for _ in range(60)]
+    score = lambda some, parts: {
+        r.doc_id: r.score for r in toxicity.score_toxicity(_docs(spark, some).repartition(parts), model).collect()
+    }
+    one, many = score(new, 1), score(new, 7)
+    assert one == pytest.approx(many, abs=1e-5)
+    assert score(new[-1:], 1)[0] == pytest.approx(one[len(new) - 1], abs=1e-5)
+
+
 def test_network_gradients():
     net, rng = toxicity._Network(), np.random.default_rng(0)
     net.p = {k: v.astype(np.float64) for k, v in net.p.items()}
@@ -243,6 +256,14 @@ def test_main_text_without_furniture(spark):
     assert got[12] == "" and got[13].startswith("bare") and got[99] == ""
 
 
+def test_form_around_a_story():
+    """A page inside one form keeps its story, without the labels; a form to fill in goes."""
+    story = "".join(f"<p>Paragraph {i} of a story that is long enough to be one.</p>" for i in range(8))
+    page = f"<body><form action=/><h1>Title</h1>{story}<label>Your name</label><input></form><form><p>Sign up here</p></form>"
+    kept = [text for _, text, marked in pages.page_blocks(page) if not marked]
+    assert kept == ["Title", *(f"Paragraph {i} of a story that is long enough to be one." for i in range(8))]
+
+
 def test_text_after_an_open_head_and_empty_svg():
     page = "<html><head><meta charset=utf-8><title>t</title><style>p{}</style><body><p>a<svg class='x'/></p><p>b</p><svg><text>c</text></svg><p>d"
     assert [text for _, text, _ in pages.page_blocks(page)] == ["a", "b", "d"]
