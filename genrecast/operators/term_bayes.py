@@ -68,8 +68,15 @@ def _class_array(model: TermBayesModel) -> Column:
 def predict(model: TermBayesModel, test_tf: DataFrame, test_docs: DataFrame, key: str = KEY) -> DataFrame:
     """(key, prediction) for each row of ``test_docs``, from its (key, term, tf) rows.
 
-    A document without any known term is scored by the priors alone. The argmax takes
-    the highest score; equal scores go to the smallest class name.
+    The argmax takes the highest score; equal scores go to the smallest class name.
+    """
+    return class_scores(model, test_tf, test_docs, key).select(key, F.array_min("scores")["c"].alias("prediction"))
+
+
+def class_scores(model: TermBayesModel, test_tf: DataFrame, test_docs: DataFrame, key: str = KEY) -> DataFrame:
+    """(key, scores) for each row of ``test_docs``: its negated score ``neg`` for every class ``c``.
+
+    A document without any known term is scored by the priors alone.
     """
     # A row without a class carries the term's own count, which sums up to L_d.
     own = F.array(F.struct(F.lit(None).cast("string").alias("c"), F.lit(1.0).alias("weight")))
@@ -85,7 +92,7 @@ def predict(model: TermBayesModel, test_tf: DataFrame, test_docs: DataFrame, key
             F.map_from_entries(F.collect_list(F.when(F.col("c").isNotNull(), F.struct("c", "s")))).alias("sums"),
         )
     )
-    scored = (
+    return (
         test_docs.select(key)
         .join(sums, key, "left")
         .select(
@@ -105,4 +112,3 @@ def predict(model: TermBayesModel, test_tf: DataFrame, test_docs: DataFrame, key
             ).alias("scores"),
         )
     )
-    return scored.select(key, F.array_min("scores")["c"].alias("prediction"))

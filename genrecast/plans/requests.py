@@ -13,9 +13,12 @@ from pyspark.sql.window import Window
 from genrecast.functions.text import is_scorable
 from genrecast.operators import drift
 from genrecast.operators import requests as req
+from genrecast.operators.explanations import telling_terms
 from genrecast.operators.features import as_arrays
 from genrecast.operators.scoring import add_genre, answers, response_json, score_text
+from genrecast.plans.songs import term_model
 from genrecast.plans.training import Ensemble, trained
+from genrecast.session import written
 from genrecast.sources.tables import read_requests, read_songs, table_path
 
 
@@ -84,6 +87,15 @@ def score_songs_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("request_id", "genre_prediction")
 
 
+def explain_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of each scorable request that speak most for its predicted genre."""
+    ens = saved_ensemble(spark, data_dir)
+    valid = first_requests(spark, data_dir).where(is_scorable(F.col("lyrics"))).select("request_id", "lyrics")
+    scored = score_text(valid, ens.text_model, ens.gbt, ens.lr, ens.nb, ens.labels)
+    predicted = written(scored.select("request_id", "lyrics", "genre_prediction"), "answered-requests")
+    return telling_terms(predicted, term_model(spark, data_dir).terms)
+
+
 def score_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw song table, every row, with the genre that the saved ensemble gives its lyrics."""
     ens = saved_ensemble(spark, data_dir)

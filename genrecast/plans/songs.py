@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from genrecast.operators import cleaning, profiling, sampling, splitting, term_bayes, terms
+from genrecast.operators import cleaning, label_errors, profiling, sampling, splitting, term_bayes, terms
 from genrecast.operators.evaluation import confusion_counts as _confusion
 from genrecast.operators.evaluation import per_class_f1 as _per_class
 from genrecast.operators.evaluation import weighted_f1 as _weighted
@@ -157,6 +157,16 @@ def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     return splitting.split_leakage(table, written(splitting.train_lyrics(table), "train-lyrics"))
 
 
+def split_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An 80/20 split with no artist on both sides, written with lyrics as a table for each side."""
+    records = cleaning.drop_duplicate_records(songs(spark, data_dir)).where("lyrics is not null and genre is not null")
+    rows = written(records.select("song_id", "artist_name", "genre", "lyrics"), "artist-songs")
+    split = splitting.split_by_group(rows)
+    out = fresh_dir(spark, "artist_split")
+    split.write.partitionBy("is_train").parquet(out)
+    return spark.read.schema(split.schema).parquet(out).select("song_id", "artist_name", "genre", "is_train")
+
+
 # --- class profile ---------------------------------------------------------------
 
 
@@ -319,6 +329,13 @@ def nb_terms_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return known.select("song_id", "genre").join(pred, "song_id")
 
 
+def find_wrong_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs whose genre is probably wrong, with the likelier one; spellings of a genre count as one."""
+    matched = cleaning.match_catalog(clean(spark, data_dir), read_genres(spark, table_path(data_dir, "genres")))
+    known = matched.where("catalog_genre is not null").select("song_id", F.col("catalog_genre").alias("genre"), "lyrics")
+    return label_errors.likely_label_errors(written(known, "catalog-songs"))
+
+
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _confusion(nb_terms_predict(spark, data_dir))
 
