@@ -1,11 +1,12 @@
 """Extracts the main text of web pages with a wrapper inferred for each host.
 
 A page is a stream of text blocks, each with its path of tags. Regions marked as menus,
-adverts and the like are left out. The other blocks of a host's pages are aligned one after
-the other into a wrapper, a sequence of fields that may repeat. A field knows how many pages
-have it and how many have each of its usual texts: text shared by most of them is fixed and
-so page furniture, the rest fills the field's slots. The article is in the region whose slots
-hold the long texts; article and main elements only show where regions may begin.
+adverts and the like are left out. The paths of the other blocks are folded, so that a group
+that repeats stands once, and those of a host's pages are aligned one after the other into a
+wrapper: a sequence of fields, of which a page may lack some and repeat others. Spark then
+counts how many pages have each field and each of its texts. Text shared by most of them is
+fixed and so page furniture, the rest fills the field's slots. The article is in the region
+whose slots hold the long texts; article and main elements only show where regions may begin.
 """
 
 from __future__ import annotations
@@ -31,8 +32,11 @@ FIXED_SHARE = 0.5
 FIXED_IN_ARTICLE = 0.95
 #: A form with so many characters in paragraphs and headings, most of its text, is built around a story.
 STORY_IN_FORM = 200
-#: So many texts are counted in each field, the most frequent ones.
-TEXTS = 256
+#: The longest group of blocks that is recognised when it repeats.
+GROUP = 8
+#: Names that a tool made up differ from page to page; they have digits or capitals.
+_STABLE_NAME = re.compile(r"[a-z]+(?:[-_]+[a-z]+)*")
+_FRAME = r"(?:^|/)(article|main)(?![^./])"
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>"
     r"|<(script|style|noscript|template|svg|iframe|select|textarea|button|title)\b.*?(?:</\1\s*>|\Z)"
@@ -41,7 +45,6 @@ _TOKEN = re.compile(
 )
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
-_FRAMES = re.compile(r"(?:^|/)(article|main)(?![^./])")
 _PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE = set("nav footer aside form menu dialog header label legend".split())
@@ -97,9 +100,9 @@ def page_blocks(page: str | None) -> list[tuple[str, str, bool]]:
         elif name != "hr":
             if stack and stack[-1][0] == "p" or name == "li" and stack and stack[-1][0] == "li":
                 stack.pop()
-            named = " ".join(x for n in _NAMED.findall(m[4]) for x in n).lower() if m[4] else ""
+            named = " ".join(x for n in _NAMED.findall(m[4]) for x in n) if m[4] else ""
             inside = any(e[3] is not None for e in stack)
-            marks = _MARKS.intersection(named.split()) - ({"header"} if inside else set())
+            marks = _MARKS.intersection(named.lower().split()) - ({"header"} if inside else set())
             if name == "header" and inside or name in ("body", "html", "article", "main"):
                 marks = set()
             furniture = bool(marks) or name in _FURNITURE and not (name == "header" and inside)
@@ -109,7 +112,7 @@ def page_blocks(page: str | None) -> list[tuple[str, str, bool]]:
             if name in ("article", "main"):
                 article = len(articles)
                 articles.append([{e[2] for e in stack if e[2]}, 0])
-            label = ".".join([name, *sorted(set(re.split(r"[^a-z]+", named)) - {""})])
+            label = ".".join([name, *sorted({n for n in named.split() if _STABLE_NAME.fullmatch(n)})])
             stack.append((name, label, m.end() if furniture else 0, article))
     parts.append(page[at:])
     close()
@@ -126,59 +129,44 @@ def _digest(text: str) -> str:
 
 def _frame(path: str) -> str:
     """The article and main elements on a path, such as "main/article"."""
-    return "/".join(_FRAMES.findall(path))
+    return "/".join(re.findall(_FRAME, path))
 
 
-def _joined(a: list, b: list, pages: int) -> list:
-    """One field for two with the same path; ``pages`` is the most that can have it."""
-    texts = dict(a[2])
-    for key, (n, page, size) in b[2].items():
-        known = texts.get(key)
-        texts[key] = [known[0] + n, page if page == known[1] else None, size] if known else [n, page, size]
-    if len(texts) > 2 * TEXTS:
-        texts = dict(sorted(texts.items(), key=lambda t: -t[1][0])[:TEXTS])
-    return [a[0], min(a[1] + b[1], pages), texts, a[3] + b[3], a[4] + b[4]]
+def fold(paths: list[str]) -> tuple[list[str], list[int]]:
+    """The fields of a sequence, in which a group that repeats stands once, and the field of each path."""
+    fields: list[str] = []
+    places: list[int] = []
+    for path in paths:
+        places.append(len(fields))
+        fields.append(path)
+        while size := next((n for n in range(1, GROUP + 1) if fields[-n:] == fields[-2 * n : -n]), 0):
+            del fields[-size:]
+            i = len(places) - 1
+            while i >= 0 and places[i] >= len(fields):
+                places[i] -= size
+                i -= 1
+    return fields, places
 
 
-def as_wrapper(page: str | None) -> dict:
-    """The wrapper of a single page; one without unmarked text counts as no page.
+def align(a: list[str], b: list[str]) -> list[str]:
+    """The fields that fit the pages of both; those that only one has are optional."""
+    found: list[str] = []
+    for op, i, j, k, m in SequenceMatcher(None, a, b, False).get_opcodes():
+        found += a[i:j] if op == "equal" else a[i:j] + b[k:m]
+    return fold(found)[0]
 
-    Fields are [path, pages with it, texts, characters, blocks], and texts are
-    {digest: [pages with it, that page if only one, characters]}.
-    """
-    blocks = [(path, text) for path, text, marked in page_blocks(page) if not marked]
-    own = _digest("\n".join(text for _, text in blocks))
-    fields: list[list] = []
-    for path, text in blocks:
-        if not fields or fields[-1][0] != path:
-            fields.append([path, 1, {}, 0, 0])
-        key = _digest(text)
-        if key not in fields[-1][2]:
-            fields[-1][2][key] = [1, own, len(text)]
-            fields[-1][3] += len(text)
-            fields[-1][4] += 1
-    return {"pages": int(bool(blocks)), "fields": fields}
-
-
-def align(a: dict, b: dict) -> dict:
-    """The wrapper that fits all pages of both, with the pages of each field and text added up."""
-    x, y, pages = a["fields"], b["fields"], a["pages"] + b["pages"]
-    found: list[list] = []
-    paths = [f[0] for f in x], [g[0] for g in y]
-    same = [("equal", 0, len(x), 0, len(y))]
-    for op, i, j, k, m in same if paths[0] == paths[1] else SequenceMatcher(None, *paths, False).get_opcodes():
-        found += [_joined(f, g, pages) for f, g in zip(x[i:j], y[k:m])] if op == "equal" else x[i:j] + y[k:m]
-    fields: list[list] = []
-    for f in found:
-        if fields and fields[-1][0] == f[0]:
-            fields[-1] = _joined(fields[-1], f, pages)
-        else:
-            fields.append(f)
-    return {"pages": pages, "fields": fields}
-
-
-def _story_frames(slots: dict[str, list[int]]) -> list[str]:
-    """The frames whose slots hold the host's stories, of {frame: [characters, blocks]}.
+
+def locate(fields: list[str], wrapper: list[str]) -> list[int]:
+    """The field of ``wrapper`` that each of a page's ``fields`` fills."""
+    found = [-1] * len(fields)
+    for i, k, n in SequenceMatcher(None, fields, wrapper, False).get_matching_blocks():
+        found[i : i + n] = range(k, k + n)
+    # What folding has moved is looked up by its path; the wrapper has every path of its pages.
+    return [k if k >= 0 or path not in wrapper else wrapper.index(path) for k, path in zip(found, fields)]
+
+
+def story_frames(slots: dict[str, tuple[int, int]]) -> list[str]:
+    """The frames whose slots hold the host's stories, of {frame: (characters, blocks)}.
 
     Where the text around inner articles is longer, and so are its blocks, they are cards of
     other stories. Otherwise the text outside all articles is left out.
@@ -186,7 +174,7 @@ def _story_frames(slots: dict[str, list[int]]) -> list[str]:
     kept = set(slots)
     for at in {"", *slots}:
         inner = [f for f in slots if f != at and (not at or f.startswith(at + "/"))]
-        size, blocks = slots.get(at, [0, 0])
+        size, blocks = slots.get(at, (0, 0))
         inner_size, inner_blocks = (sum(slots[f][i] for f in inner) for i in (0, 1))
         if size > inner_size:
             if size * inner_blocks > 2 * inner_size * blocks:
@@ -196,60 +184,122 @@ def _story_frames(slots: dict[str, list[int]]) -> list[str]:
     return sorted(kept)
 
 
-def layout(wrapper: dict) -> dict:
-    """What extraction needs of a wrapper: by path the digests of fixed texts, and the story's frames.
+class Layout:
+    """What extraction knows of a host: its wrapper, the fixed texts of each field, and the story's frames."""
 
-    Copies of a single page share all their text, so they alone make none of it fixed.
-    """
-    fixed: dict[str, list[str]] = {}
-    slots: dict[str, list[int]] = {}
-    for path, pages, texts, size, blocks in wrapper["fields"]:
-        frame = _frame(path)
-        least = FIXED_IN_ARTICLE * wrapper["pages"] if "article" in frame else FIXED_SHARE * pages
-        same = {key: t for key, t in texts.items() if t[0] >= FIXED_ON and t[0] > least and t[1] is None}
-        if same:
-            fixed.setdefault(path, []).extend(same)
-        held = slots.setdefault(frame, [0, 0])
-        held[0] += size - sum(n * length for n, _, length in same.values())
-        held[1] += blocks - sum(n for n, *_ in same.values())
-    return {"fixed": fixed, "frames": _story_frames(slots)}
-
-
-def main_text(page: str | None, found: dict) -> str:
-    """The article's blocks, joined by empty lines, by the ``layout`` of the host."""
-    fixed = found["fixed"]
-    blocks = [
-        (path, text)
-        for path, text, marked in page_blocks(page)
-        if not marked and not (path in fixed and _digest(text) in fixed[path])
-    ]
-    story = [text for path, text in blocks if _frame(path) in found["frames"]]
-    every = [text for _, text in blocks]
-    # A page with most of its text elsewhere is built unlike the others of its host.
-    return "\n\n".join(story if 3 * sum(map(len, story)) >= sum(map(len, every)) else every)
-
-
-def _merged(batches: Iterator[pa.RecordBatch], column: str, read, write=lambda wrapper: wrapper) -> Iterator[pa.RecordBatch]:
-    found: dict[str, dict] = {}
+    def __init__(self, known: str | None) -> None:
+        read = json.loads(known) if known else {}
+        self.wrapper = read.get("wrapper", "").split("\n")
+        self.fixed = {(f["field"], f["text"]) for f in read.get("fixed", ())}
+        self.frames = story_frames({s["frame"]: (s["size"], s["blocks"]) for s in read.get("slots", ())})
+        self.located: dict[tuple, list[int]] = {}
+
+    def main_text(self, page: str | None) -> str:
+        """The article's blocks, joined by empty lines."""
+        blocks = [(path, text) for path, text, marked in page_blocks(page) if not marked]
+        fields, places = fold([path for path, _ in blocks])
+        if (shape := tuple(fields)) not in self.located:
+            if len(self.located) > 1000:
+                self.located.clear()
+            self.located[shape] = locate(fields, self.wrapper)
+        at = self.located[shape]
+        blocks = [b for b, place in zip(blocks, places) if not self.fixed or (at[place], _digest(b[1])) not in self.fixed]
+        story = [text for path, text in blocks if _frame(path) in self.frames]
+        every = [text for _, text in blocks]
+        # A page with most of its text elsewhere is built unlike the others of its host.
+        return "\n\n".join(story if 3 * sum(map(len, story)) >= sum(map(len, every)) else every)
+
+
+PAGES = "host string, page string, shape string, blocks array<struct<place:int,text:string,size:int>>"
+
+
+def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The fields of each page and the digests of its texts; a page without unmarked text is none."""
+    blocks_type = pa.list_(pa.struct([("place", pa.int32()), ("text", pa.string()), ("size", pa.int32())]))
+    for b in batches:
+        rows = []
+        for host, page in zip(b["host"].to_pylist(), b["html"]):
+            blocks = [(path, text) for path, text, marked in page_blocks(page.as_py()) if not marked]
+            if blocks:
+                fields, places = fold([path for path, _ in blocks])
+                texts = {(place, _digest(text)): len(text) for place, (_, text) in zip(places, blocks)}
+                own = _digest("\n".join(text for _, text in blocks))
+                held = [{"place": place, "text": key, "size": n} for (place, key), n in texts.items()]
+                rows.append((host, own, "\n".join(fields), held))
+        columns = zip(*rows) if rows else [()] * 4
+        types = (pa.string(), pa.string(), pa.string(), blocks_type)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["host", "page", "shape", "blocks"])
+
+
+def _align_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One wrapper for each run of rows with the same host and salt."""
+
+    def row(key: tuple, fields: list[str]) -> pa.RecordBatch:
+        values = [*key, "\n".join(fields)]
+        return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, (pa.string(), pa.int64(), pa.string()))], ["host", "salt", "shape"])
+
+    key, fields = None, []
+    for b in batches:
+        for host, salt, shape in zip(*(b[c].to_pylist() for c in ("host", "salt", "shape"))):
+            if (host, salt) != key:
+                if key:
+                    yield row(key, fields)
+                key, fields = (host, salt), []
+            fields = align(fields, shape.split("\n"))
+    if key:
+        yield row(key, fields)
+
+
+def _locate_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
-        for host, value in zip(b["host"].to_pylist(), b[column].to_pylist()):
-            wrapper = read(value)
-            found[host] = align(found[host], wrapper) if host in found else wrapper
-    texts = [json.dumps(write(wrapper)) for wrapper in found.values()]
-    yield pa.RecordBatch.from_pydict({"host": pa.array(list(found), pa.string()), "wrapper": pa.array(texts, pa.string())})
+        found = [locate(s.split("\n"), w.split("\n")) for s, w in zip(b["shape"].to_pylist(), b["wrapper"].to_pylist())]
+        yield pa.RecordBatch.from_arrays([b["host"], b["shape"], pa.array(found, pa.list_(pa.int32()))], ["host", "shape", "fields"])
 
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, wrapper) for every host of ``pages`` (host, html), each reduced to its ``layout``.
+def infer_layouts(pages: DataFrame) -> DataFrame:
+    """(host, layout) for every host of ``pages`` (host, html) with text; see :class:`Layout`.
 
-    Each task first aligns the pages it has, so that a host with very many pages sends only
-    one wrapper per task on; those meet in two rounds.
+    Every different sequence of fields is aligned once, in two rounds and a fixed order, and all
+    texts are counted, so the order and number of the pages' files change nothing.
     """
-    schema = "host string, wrapper string"
-    parts = pages.select("host", "html").mapInArrow(lambda b: _merged(b, "html", as_wrapper), schema)
-    salted = parts.withColumn("salt", F.pmod(F.xxhash64("wrapper"), F.lit(64)))
-    some = salted.repartition("host", "salt").select("host", "wrapper").mapInArrow(lambda b: _merged(b, "wrapper", json.loads), schema)
-    return some.repartition("host").mapInArrow(lambda b: _merged(b, "wrapper", json.loads, layout), schema)
+    read = written(pages.select("host", "html").mapInArrow(_read_pages, PAGES), "page-blocks")
+    shapes = written(read.select("host", "shape").distinct(), "page-shapes")
+    salted = shapes.withColumn("salt", F.pmod(F.xxhash64("shape"), F.lit(64)))
+    schema = "host string, salt long, shape string"
+    some = salted.repartition("host", "salt").sortWithinPartitions("host", "salt", "shape").select("host", "salt", "shape")
+    some = some.mapInArrow(_align_shapes, schema).repartition("host").sortWithinPartitions("host", "salt")
+    whole = some.select("host", F.lit(0).cast("long").alias("salt"), "shape").mapInArrow(_align_shapes, schema)
+    wrappers = written(whole.select("host", F.col("shape").alias("wrapper")), "page-wrappers")
+    located = written(
+        shapes.join(wrappers, "host").mapInArrow(_locate_shapes, "host string, shape string, fields array<int>"), "page-fields"
+    )
+
+    field = lambda b: F.get("fields", b["place"]).alias("field")
+    held = F.array_distinct(F.transform("blocks", lambda b: F.struct(field(b), b["text"].alias("text"), b["size"].alias("size"))))
+    placed = read.join(located, ["host", "shape"]).select("host", "page", held.alias("held"))
+    texts = placed.select("host", "page", F.inline("held")).groupBy("host", "field", "text").agg(
+        F.count("*").alias("n"), F.first("size").alias("size"), (F.min("page") != F.max("page")).alias("shared")
+    )
+    filled = placed.select("host", F.explode(F.array_distinct("held.field")).alias("field"))
+    fields = filled.groupBy("host", "field").agg(F.count("*").alias("field_pages"))
+    hosts = read.groupBy("host").agg(F.count("*").alias("host_pages"))
+    path = F.get(F.split("wrapper", "\n"), F.col("field"))
+    frame = F.array_join(F.regexp_extract_all(path, F.lit(_FRAME)), "/")
+    known = fields.join(hosts.join(wrappers, "host"), "host").select("host", "field", "field_pages", "host_pages", frame.alias("frame"))
+    least = F.when(F.contains("frame", F.lit("article")), FIXED_IN_ARTICLE * F.col("host_pages")).otherwise(FIXED_SHARE * F.col("field_pages"))
+    # Copies of a single page share all their text, so they alone make none of it fixed.
+    fixed = (F.col("n") >= FIXED_ON) & F.col("shared") & (F.col("n") > least)
+    judged = texts.join(written(known, "page-field-counts"), ["host", "field"]).withColumn("fixed", fixed)
+    free = lambda c: F.sum(F.when(F.col("fixed"), 0).otherwise(c)).alias
+    slots = judged.groupBy("host", "frame").agg(
+        free(F.col("n") * F.col("size"))("size"),
+        free(F.col("n"))("blocks"),
+        F.collect_list(F.when(F.col("fixed"), F.struct("field", "text"))).alias("fixed"),
+    )
+    gathered = slots.groupBy("host").agg(
+        F.collect_list(F.struct("frame", "size", "blocks")).alias("slots"), F.flatten(F.collect_list("fixed")).alias("fixed")
+    )
+    return gathered.join(wrappers, "host").select("host", F.to_json(F.struct("wrapper", "slots", "fixed")).alias("layout"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -259,17 +309,19 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     columns are ignored, and repeated rows are kept.
     """
     hosted = pages.select("page_id", "url", "html", split_url(F.col("url"))[0].alias("host"))
-    wrappers = written(infer_wrappers(hosted), "page-wrappers")
+    layouts = written(infer_layouts(hosted), "page-layouts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read: dict[str, dict] = {}
+        read: dict[str | None, Layout] = {}
         for b in batches:
             texts = []
-            for page, wrapper in zip(b["html"], b["wrapper"].to_pylist()):
-                if wrapper not in read:
-                    read = {wrapper: json.loads(wrapper)} if len(read) > 1000 else read | {wrapper: json.loads(wrapper)}
-                texts.append(main_text(page.as_py(), read[wrapper]))
+            for page, known in zip(b["html"], b["layout"].to_pylist()):
+                if known not in read:
+                    if len(read) > 1000:
+                        read.clear()
+                    read[known] = Layout(known)
+                texts.append(read[known].main_text(page.as_py()))
             yield pa.RecordBatch.from_arrays([b["page_id"], b["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    joined = hosted.join(wrappers, "host").select(F.col("page_id").cast("long"), "url", "html", "wrapper")
+    joined = hosted.join(layouts, "host", "left").select(F.col("page_id").cast("long"), "url", "html", "layout")
     return joined.mapInArrow(run, "page_id long, url string, text string")

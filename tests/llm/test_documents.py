@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import time
 import re
 
 import numpy as np
@@ -279,28 +280,52 @@ def test_marks_leave_the_article():
     assert kept(f"<form><main>{'long ' * 9}{card}</main></form>") == [("long " * 9).strip()]
 
 
-def _layout(many):
-    wrapper = pages.as_wrapper(many[0])
-    for p in many[1:]:
-        wrapper = pages.align(wrapper, pages.as_wrapper(p))
-    return pages.layout(wrapper)
+def _texts(spark, many, parts=3):
+    """The main text of each of ``many`` pages of one host."""
+    rows = [(i, "http://x.y/", page) for i, page in enumerate(many)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(parts)
+    return {r.page_id: r.text for r in pages.extract_main_text(table).collect()}
 
 
-def test_text_of_most_pages_is_furniture():
+def test_text_of_most_pages_is_furniture(spark):
     page = lambda i: f"<div class=top>Home Shop</div><div><p>story {i}</p></div>"
-    few = _layout([page(0), None, "", page(1), "<div><p>without a menu</p></div>", page(2), page(3)])
-    assert pages.main_text(page(1), few) == "story 1"
-    assert pages.main_text(page(1), _layout([page(1)] * 12)) == "Home Shop\n\nstory 1"
+    few = _texts(spark, [page(0), None, "", page(1), "<div><p>without a menu</p></div>", page(2), page(3)])
+    assert few == {0: "story 0", 1: "", 2: "", 3: "story 1", 4: "without a menu", 5: "story 2", 6: "story 3"}
+    assert set(_texts(spark, [page(1)] * 12).values()) == {"Home Shop\n\nstory 1"}
 
 
-def test_story_beside_article_cards():
+def test_story_beside_article_cards(spark):
     story = lambda i: f"{i} long story " * 20
     cards = lambda i: "".join(f"<article><h3>card {i} {j}</h3></article>" for j in range(3))
     plain = [f"<div><p>{story(i)}</p></div><div>{cards(i)}</div>" for i in range(5)]
-    assert pages.main_text(plain[2], _layout(plain)) == story(2).strip()
+    assert _texts(spark, plain)[2] == story(2).strip()
     framed = [f"<main><h1>t{i}</h1><article><p>{story(i)}</p></article></main><div>latest {i}</div>" for i in range(5)]
-    assert pages.main_text(framed[2], _layout(framed)) == f"t2\n\n{story(2).strip()}"
-    assert pages.main_text(plain[2], _layout(framed)).startswith(story(2).strip())
+    found = _texts(spark, framed + [plain[2]])
+    assert found[2] == f"t2\n\n{story(2).strip()}"
+    assert found[5].startswith(story(2).strip())
+
+
+def test_repeated_groups_fold():
+    """A page of many headings with paragraphs has few fields, and long pages align at once."""
+    fields, places = pages.fold(list("ahpphphpppz"))
+    assert fields == list("ahpz") and places == [0, 1, 2, 2, 1, 2, 1, 2, 2, 2, 3]
+    began = time.monotonic()
+    page = lambda i: "".join(f"<h2>{i} {j}</h2><p>{j}</p>" + "<ul><li>x</ul>" * (j % 7 == i) for j in range(5000))
+    shapes = [pages.fold([path for path, *_ in pages.page_blocks(page(i))])[0] for i in (0, 1)]
+    read = time.monotonic()
+    wrapper = pages.align(*shapes)
+    assert time.monotonic() - read < 1 and read - began < 20
+    assert len(wrapper) < 60 and -1 not in pages.locate(shapes[1], wrapper)
+
+
+def test_optional_notice_and_generated_names(spark):
+    """A notice on few pages is fixed in its own field, whatever the names that a tool gave the elements."""
+    page = lambda i: (
+        f"<body><div class='css-{i}x{i} sc-aB{i}'>" + "<p>Delivery is late this week</p><hr>" * (i % 8 == 0)
+        + f"<h1 class=t{i}>Title {i}</h1>" + "".join(f"<p>{i} paragraph {j} of the page</p>" for j in range(1 + i % 3)) + "</div>"
+    )
+    want = {i: "\n\n".join([f"Title {i}", *(f"{i} paragraph {j} of the page" for j in range(1 + i % 3))]) for i in range(60)}
+    assert _texts(spark, map(page, range(60))) == _texts(spark, map(page, range(60)), 11) == want
 
 
 def test_url_rules_and_model(spark):
