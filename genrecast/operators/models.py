@@ -23,7 +23,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genrecast.functions.vectors import vector_parts
@@ -146,8 +146,8 @@ def add_prediction(df: DataFrame, model, out: str, features: str = "features") -
     return m.transform(df)
 
 
-def add_ovr_prediction(df: DataFrame, ovr: OneVsRestModel, out: str, features: str = "features") -> DataFrame:
-    """Adds the one-vs-rest label: argmax of the binary models' margins."""
+def add_ovr_margins(df: DataFrame, ovr: OneVsRestModel, out: str, features: str = "features") -> DataFrame:
+    """Adds the binary models' margins as the array ``out``, in label order."""
     raw_cols = []
     for i, binary in enumerate(ovr.models):
         m = binary.copy()
@@ -155,9 +155,18 @@ def add_ovr_prediction(df: DataFrame, ovr: OneVsRestModel, out: str, features: s
         m.setFeaturesCol(features).setPredictionCol("").setProbabilityCol("").setRawPredictionCol(raw)
         df = m.transform(df)
         raw_cols.append(raw)
-    margins = F.array(*[vector_to_array(F.col(c))[1] for c in raw_cols])
-    best = (F.array_position(margins, F.array_max(margins)) - 1).cast("double")
-    return df.withColumn(out, best).drop(*raw_cols)
+    return df.withColumn(out, F.array(*[vector_to_array(F.col(c))[1] for c in raw_cols])).drop(*raw_cols)
+
+
+def highest(scores: Column) -> Column:
+    """The label with the highest of the ``scores``; ties go to the lowest label."""
+    return (F.array_position(scores, F.array_max(scores)) - 1).cast("double")
+
+
+def add_ovr_prediction(df: DataFrame, ovr: OneVsRestModel, out: str, features: str = "features") -> DataFrame:
+    """Adds the one-vs-rest label: argmax of the binary models' margins."""
+    margins = f"_{out}_margins"
+    return add_ovr_margins(df, ovr, margins, features).withColumn(out, highest(F.col(margins))).drop(margins)
 
 
 def nb_likelihoods(spark: SparkSession, train: DataFrame, num_slots: int = NUM_SLOTS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Command-line jobs: prepare, train, tune, retrain, score, stream, answer.
+"""Command-line jobs: prepare, train, tune, retrain, score, stream, answer, judge, grow.
 
     spark-submit --py-files genrecast.zip genrecast/plans/jobs.py prepare --songs S --out PREPARED
     spark-submit --py-files genrecast.zip genrecast/plans/jobs.py train --prepared PREPARED --models MODELS
@@ -9,6 +9,9 @@
     spark-submit --py-files genrecast.zip genrecast/plans/jobs.py score --models MODELS --table T --out DIR
     spark-submit --py-files genrecast.zip genrecast/plans/jobs.py stream --models MODELS --source FOLDER --out DIR
     spark-submit --py-files genrecast.zip genrecast/plans/jobs.py answer --models MODELS --source FOLDER --out DIR
+    spark-submit --py-files genrecast.zip genrecast/plans/jobs.py judge --models MODELS --source FOLDER
+        --feedback FOLDER --out DIR
+    spark-submit --py-files genrecast.zip genrecast/plans/jobs.py grow --source FOLDER --out DIR
 
 (``python -m genrecast.plans.jobs ...`` does the same with a local session.) Every
 path is an argument; streaming progress lives under the stream's output folder. MODELS keeps
@@ -31,6 +34,8 @@ from genrecast.plans.training import PREPARED_SCHEMA, Ensemble, Prepared, Traine
 from genrecast.sources.delimited import read_text_columns
 from genrecast.sources.tables import read_genres, read_requests
 from genrecast.streaming import scoring_stream
+from genrecast.streaming.growing_model import start_growing
+from genrecast.streaming.judgements import start_judging_answers
 
 log = logging.getLogger("genrecast")
 
@@ -100,6 +105,14 @@ def run_answer(spark: SparkSession, models: str, source: str, out: str, files: i
     scoring_stream.LiveService(model_store(spark, models), start).run()
 
 
+def run_judge(
+    spark: SparkSession, models: str, source: str, feedback: str, out: str, files: int | None = None, interval: str | None = None
+) -> None:
+    """Compares the answers to requests with the genres that people confirm for them."""
+    start = lambda ensemble: start_judging_answers(spark, source, feedback, out, ensemble, 30, files, interval)
+    scoring_stream.LiveService(model_store(spark, models), start).run()
+
+
 def main(argv: list[str] | None = None) -> None:
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     p = argparse.ArgumentParser(prog="genrecast")
@@ -112,6 +125,8 @@ def main(argv: list[str] | None = None) -> None:
         "score": ("models", "out"),
         "stream": ("models", "source", "out"),
         "answer": ("models", "source", "out"),
+        "judge": ("models", "source", "feedback", "out"),
+        "grow": ("source", "out"),
     }
     jobs = {name: sub.add_parser(name) for name in needs}
     for name, options in needs.items():
@@ -122,7 +137,7 @@ def main(argv: list[str] | None = None) -> None:
     what.add_argument("--table", help="any table with a lyrics column; every row gets a genre")
     for name in ("prepare", "score"):
         jobs[name].add_argument("--format", choices=["parquet", "csv"], default="parquet")
-    for name in ("stream", "answer"):
+    for name in ("stream", "answer", "judge", "grow"):
         jobs[name].add_argument("--files-per-batch", type=int)
         jobs[name].add_argument("--interval", help='keep running and look for new files this often, such as "10 seconds"')
     args = p.parse_args(argv)
@@ -141,6 +156,10 @@ def main(argv: list[str] | None = None) -> None:
         run_score_table(spark, args.models, args.table, args.out, args.format)
     elif args.job == "score":
         run_score(spark, args.models, args.requests, args.out)
+    elif args.job == "judge":
+        run_judge(spark, args.models, args.source, args.feedback, args.out, args.files_per_batch, args.interval)
+    elif args.job == "grow":
+        start_growing(spark, args.source, args.out, args.files_per_batch, args.interval).awaitTermination()
     elif args.job == "answer":
         run_answer(spark, args.models, args.source, args.out, args.files_per_batch, args.interval)
     else:

@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genrecast.operators import certainty, slots
+from genrecast.functions.split import md5_bucket
+from genrecast.operators import certainty, confidence, slots
 from genrecast.operators.evaluation import weighted_f1
 from genrecast.operators.features import as_arrays, decode
 from genrecast.operators.models import (
@@ -25,7 +26,8 @@ from genrecast.operators.models import (
 )
 from genrecast.operators.sampling import union_all
 from genrecast.plans.training import Ensemble, log_vote_f1, trained
-from genrecast.session import fresh_dir
+from genrecast.session import fresh_dir, written
+from genrecast.sources import artifacts
 
 log = logging.getLogger("genrecast")
 
@@ -121,6 +123,33 @@ def f1_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return certainty.f1_intervals(certainty.count_outcomes(named, {m: m for m in columns}))
 
 
+def answer_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vote on each test song with the probability that it is right.
+
+    The songs are halved by their split bucket, and each half is judged by a rule fitted on the
+    other. The rule fitted on both is saved with the ensemble, for requests.
+    """
+    t = trained(spark, data_dir)
+    ens = t.ensemble()
+    voted = confidence.add_evidence(t.test_vectors(), ens.gbt, ens.lr, ens.nb)
+    judged = written(
+        voted.select(
+            "song_id",
+            "genre",
+            decode(t.labels, F.col("prediction")).alias("genre_prediction"),
+            "evidence",
+            (F.col("prediction") == F.col("label")).cast("double").alias("right"),
+            (md5_bucket(F.col("song_id")) % 2).alias("half"),
+        ),
+        "judged-songs",
+    )
+    artifacts.save(confidence.fit_confidence(judged), t.root, "confidence")
+    halves = [judged.where(F.col("half") == i) for i in (0, 1)]
+    rules = [confidence.fit_confidence(h) for h in halves]
+    parts = [confidence.add_confidence(h, other) for h, other in zip(halves, reversed(rules))]
+    return union_all(parts).select("song_id", "genre", "genre_prediction", "confidence")
+
+
 def select_tree_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slots that tell each genre apart, and its F1 by trees on all slots and on these only."""
     t = trained(spark, data_dir)
@@ -195,6 +224,7 @@ def train_weighted_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 __all__ = [
     "ModelParams",
+    "answer_confidence",
     "compare_models",
     "ensemble_f1",
     "f1_intervals",

@@ -16,6 +16,7 @@ PARTS = {
     "lr": LogisticRegressionModel,
     "nb": NaiveBayesModel,
     "rf": RandomForestClassificationModel,
+    "confidence": LogisticRegressionModel,
 }
 
 

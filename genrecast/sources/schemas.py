@@ -28,6 +28,15 @@ SCORING_REQUESTS = T.StructType(
     ]
 )
 
+GENRE_FEEDBACK = T.StructType(
+    [
+        T.StructField("feedback_id", T.LongType(), False),
+        T.StructField("request_id", T.LongType(), False),
+        T.StructField("genre", T.StringType()),
+        T.StructField("confirmed_at", T.TimestampNTZType(), False),
+    ]
+)
+
 GENRES = T.StructType(
     [
         T.StructField("genre", T.StringType(), False),

@@ -10,6 +10,7 @@ from genrecast.operators.scoring import add_genre
 from genrecast.plans import jobs, modeling, requests
 from genrecast.sources.delimited import write_delimited
 from genrecast.sources.tables import read_songs, table_path
+from genrecast.streaming.judgements import read_judgements
 
 
 def test_prepare_train_score(spark, sf_small, scratch):
@@ -33,6 +34,12 @@ def test_prepare_train_score(spark, sf_small, scratch):
     assert scored.count() == raw.count()
     assert scored.where("(lyrics is null) != (genre_prediction is null)").isEmpty()
 
+    landing = [f"{scratch}/{t}" for t in ("scoring_requests", "genre_feedback")]
+    for folder in landing:
+        spark.read.parquet(table_path(sf_small, folder.rsplit("/", 1)[1])).write.parquet(folder)
+    jobs.run_judge(spark, f"{scratch}/models", *landing, f"{scratch}/judged")
+    assert not read_judgements(spark, f"{scratch}/judged").isEmpty()
+
 
 def test_any_table_with_lyrics_is_scored(spark, sf_small):
     """The rows are made up; several of their columns have names that the models use too."""
