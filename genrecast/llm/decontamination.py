@@ -40,6 +40,20 @@ def _fingerprints(texts: DataFrame, short: list[int]) -> DataFrame:
     return hashed.withColumn("_prints", F.array_distinct(F.concat(minima, *whole))).drop("_hashes")
 
 
+def _in_bins(prints: str) -> Column:
+    """The hashes of an array by remainder, in about as many bins as each then holds.
+
+    A document with much of the benchmark has as many hashes as words; each word then searches one bin.
+    """
+    n = F.ceil(F.sqrt(F.size(prints))).cast("int")
+    return F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.filter(prints, lambda h: F.pmod(h, n) == i))
+
+
+def _is_in(bins: str, value: Column) -> Column:
+    """Whether an array made by :func:`_in_bins` has ``value``."""
+    return F.array_contains(F.get(bins, F.pmod(value, F.size(bins)).cast("int")), value)
+
+
 def _benchmark_windows(items: DataFrame) -> DataFrame:
     """Distinct (item_id, span) of every window; span is its words joined by spaces."""
     n = F.size("_words")
@@ -69,9 +83,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # This also folds letters beyond A-Z; that only adds candidates for the exact check.
     folded = docs.select("doc_id", plain_words(_folded(F.col("text"))).alias("_words"))
     prints = _fingerprints(folded, short).select("doc_id", F.explode_outer("_prints").alias("print"))
-    suspects = written(
-        prints.join(known, "print").groupBy("doc_id").agg(F.collect_set("print").alias("_found")), "suspects"
-    )
+    found = prints.join(known, "print").groupBy("doc_id").agg(F.collect_set("print").alias("_prints"))
+    suspects = written(found.select("doc_id", _in_bins("_prints").alias("_found")), "suspects")
     shared = _shared_windows(docs, suspects, items, short)
     counts = docs.select("doc_id", F.size(plain_words(F.col("text"))).cast("long").alias("n_words"))
     return counts.join(shared, "doc_id", "left").select(
@@ -93,7 +106,7 @@ def _shared_windows(docs: DataFrame, suspects: DataFrame, items: DataFrame, shor
 
     def around(k: int, span: int) -> Column:
         """(start, words) of the spans that contain a run of ``k`` words with a found hash."""
-        hit = F.transform(grams("_folded", k), lambda h, i: F.when(F.array_contains("_found", h), i))
+        hit = F.transform(grams("_folded", k), lambda h, i: F.when(_is_in("_found", h), i))
         begin = F.flatten(
             F.transform(F.filter(hit, lambda i: i.isNotNull()), lambda i: F.sequence(F.greatest(i - (span - k), F.lit(0)), i))
         )

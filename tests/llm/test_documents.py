@@ -56,6 +56,15 @@ def test_benchmark_passages_match_brute_force(spark):
         assert (r.n_words, r.n_hit, r.item_ids) == (len(w), len(hit), sorted(found))
 
 
+def test_document_with_a_whole_benchmark(spark):
+    """Made-up words: every word of a long document is in some item, as are most of its hashes."""
+    words = [f"w{i}" for i in range(50_000)]
+    items = [(str(i), " ".join(words[i : i + 100])) for i in range(0, len(words), 100)]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    (found,) = decontamination.find_benchmark_passages(_docs(spark, [" ".join(words)]), benchmark).collect()
+    assert (found.n_hit, found.n_items) == (len(words), len(items))
+
+
 def test_license_places_and_labels(spark):
     texts = ODD + [
         "Under the MIT  license. mit License! General Public License",
