@@ -94,7 +94,10 @@ def score_urls(matched: DataFrame) -> DataFrame:
     keyed = matched.groupBy("url").agg(
         *[F.count_if(F.col("trains") & (F.col("accepted") == i)).alias(c) for i, c in enumerate(("bad", "good"))]
     )
-    urls = written(keyed.where("url != ''").withColumn("key", F.md5("url")), "distinct-urls")
+    # URLs are short, but make many runs of characters: they are spread over all tasks, however few bytes they have.
+    tasks = int(matched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = keyed.where("url != ''").withColumn("key", F.md5("url")).repartition(tasks, "key")
+    urls = written(spread, "distinct-urls")
     grams = _grams(urls)
     counts = written(grams.groupBy("gram").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")), "url-grams")
     ratios = written(_ratios(counts), "url-ratios")
