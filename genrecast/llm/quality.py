@@ -38,7 +38,9 @@ def _repeated_words(texts: DataFrame) -> DataFrame:
     that occurs more than once in the text.
 
     Every window is one long, its hash above its position, so that after sorting equal
-    windows are neighbours; covered words are then summed over the repeated positions.
+    windows are neighbours. In very long texts few bits are left for the hash, so the words
+    of the windows found are compared too. Covered words are then summed over the repeated
+    positions.
     """
     words, mask = F.col("_words"), F.col("_mask")
     # Low bits hold the position; the mask clears them.
@@ -53,11 +55,15 @@ def _repeated_words(texts: DataFrame) -> DataFrame:
     # Differing bits of neighbours lie in the position part only if the windows are equal.
     near = lambda x, y: F.coalesce(x.bitwiseXOR(y).bitwiseAND(mask) == 0, F.lit(False))
     found = F.filter(keys, lambda x, j: near(x, F.get(keys, j + 1)) | near(x, F.get(keys, j - 1)))
-    at = F.sort_array(F.transform(found, lambda x: x.bitwiseAND(F.bitwise_not(mask))))
-    placed = keyed.withColumn("_at", at)
+    at = F.transform(found, lambda x: x.bitwiseAND(F.bitwise_not(mask)).cast("int"))
+    spelled = lambda i: F.struct(F.concat_ws(" ", *[F.get(words, i + k) for k in range(3)]).alias("words"), i.alias("at"))
+    alike = keyed.withColumn("_found", F.sort_array(F.transform(at, spelled)))
+    same = lambda x, j: F.coalesce(x["words"] == F.get("_found", j)["words"], F.lit(False))
+    repeated = F.filter("_found", lambda x, j: same(x, j + 1) | same(x, j - 1))
+    placed = alike.withColumn("_at", F.sort_array(F.transform(repeated, lambda x: x["at"])))
     gap = lambda x, j: F.least(F.lit(3), F.coalesce(F.get("_at", j + 1) - x, F.lit(3)))
     total = F.aggregate(F.transform("_at", gap), F.lit(0).cast("long"), lambda a, x: a + x)
-    return placed.withColumn("n_repeat_words", total).drop("_mask", "_keys", "_at")
+    return placed.withColumn("n_repeat_words", total).drop("_mask", "_keys", "_found", "_at")
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
