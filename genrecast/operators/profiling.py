@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from genrecast.operators.sizing import small_table
+from genrecast.session import written
 
 LABEL = "genre"
 
@@ -66,11 +67,8 @@ def length_histogram(spark: SparkSession, train: DataFrame, bins: int = 30) -> D
     The data is read once: rows are counted per distinct length, and the range and
     the bins come from that small table.
     """
-    per_length = (
-        train.groupBy(F.length("lyrics").cast("bigint").alias("len"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .cache()
-    )
+    by_length = train.groupBy(F.length("lyrics").cast("bigint").alias("len"))
+    per_length = written(by_length.agg(F.count(F.lit(1)).alias("n")), "length-counts")
     lo, hi = per_length.agg(F.min("len"), F.max("len")).first()
     if lo is None:
         lo = hi = 0

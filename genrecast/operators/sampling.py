@@ -11,6 +11,7 @@ from pyspark.sql.window import Window
 from genrecast.functions.split import md5_hex
 from genrecast.operators.profiling import class_counts
 from genrecast.operators.sizing import broadcast_bounded
+from genrecast.session import written
 
 KEY = "song_id"
 LABEL = "genre"
@@ -55,8 +56,8 @@ def undersample_exact(
             (F.col("_cum") <= n_keep).alias("_whole"),
             (F.lit(n_keep) - F.col("_before")).alias("_take"),
         )
-        .cache()
     )
+    plan = written(plan, "undersample-plan")
     chosen = rows.join(broadcast_bounded(plan, 2_000_000), [label, "_p"])
     whole = chosen.where(F.col("_whole"))
     order = Window.partitionBy(label, "_p").orderBy("_h", key)

@@ -107,11 +107,9 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out weighted F1 of lr, nb, rf, gbt and the vote; every model fitted once."""
     t = trained(spark, data_dir)
     df = t.ensemble().predict(t.test_vectors())
-    df = add_prediction(df, t.rf, "rf_pred").persist()
-    parts = []
-    for name, col in (("lr", "lr_pred"), ("nb", "nb_pred"), ("rf", "rf_pred"), ("gbt", "gbt_pred"), ("vote", "prediction")):
-        parts.append(weighted_f1(df, "label", col).select(F.lit(name).alias("model"), "f1"))
-    return union_all(parts)
+    columns = {"lr": "lr_pred", "nb": "nb_pred", "rf": "rf_pred", "gbt": "gbt_pred", "vote": "prediction"}
+    df = written(add_prediction(df, t.rf, "rf_pred").select("label", *columns.values()), "compared-predictions")
+    return union_all([weighted_f1(df, "label", c).select(F.lit(m).alias("model"), "f1") for m, c in columns.items()])
 
 
 def f1_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +151,7 @@ def answer_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_tree_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slots that tell each genre apart, and its F1 by trees on all slots and on these only."""
     t = trained(spark, data_dir)
-    chosen = slots.best_slots(t.train_vectors).persist()
+    chosen = written(slots.best_slots(t.train_vectors), "best-slots")
     by_label = {r["label"]: r["slots"] for r in chosen.collect()}
     t.gbt  # fitted first, so that the times below are of the trees alone
     began = time.monotonic()
@@ -162,7 +160,7 @@ def select_tree_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     for label, model in trees.items():
         model.save(f"{t.root}/sliced_trees-{uuid.uuid4().hex}/{int(label)}")
     both = slots.predict_sliced(add_ovr_prediction(t.test_vectors(), t.gbt, "all"), trees, "best").select("label", "all", "best")
-    both = both.persist()
+    both = written(both, "sliced-predictions")
     for name, took in (("all", t.seconds.get("gbt", 0.0)), ("best", seconds)):
         f1 = weighted_f1(both, "label", name).first()["f1"]
         log.info("trees on %s slots: weighted F1 %.4f, fitted in %.0f s", name, f1 or 0.0, took)
