@@ -44,3 +44,10 @@ def test_odd_turns(spark):
     empty = spark.createDataFrame([(3, None, 1, "x")], SCHEMA)
     assert [tuple(r)[:5] for r in build_prefix_trie(empty).collect()] == [(3, 0, None, 1, 0)]
     assert build_prefix_trie(empty.limit(0)).count() == 0
+
+
+def test_null_counts_as_empty_among_turns_of_one_number(spark):
+    """The turns are made up: one conversation has nulls where the other has empty strings."""
+    rows = [(1, 0, None, "b"), (1, 0, "", "a"), (1, 1, "user", None), (2, 0, "", "b"), (2, 0, None, "a"), (2, 1, "user", "")]
+    found = ordered_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert [[tuple(t) for t in r.turns] for r in found] == [[("", "a"), ("", "b"), ("user", "")]] * 2
