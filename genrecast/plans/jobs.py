@@ -56,7 +56,6 @@ def run_train(spark: SparkSession, prepared_dir: str, models: str, params: Model
     ens = fitted.ensemble()
     log.info("test rows left out for a genre unseen in train: %d", fitted.unseen_test_rows())
     log_vote_f1(ens.predict(fitted.test_vectors()))
-    fitted.train_vectors.unpersist()
     store.promote(version)
     return ens
 
