@@ -26,7 +26,7 @@ def class_probabilities(songs: DataFrame, folds: int = FOLDS) -> DataFrame:
     that judge it. If the other folds are empty, there are no chances.
     """
     fold = md5_bucket(F.col("song_id")) % folds
-    tf = written(terms.term_frequency(songs, carry=("genre",)), "song-terms")
+    tf = written(terms.term_frequency(songs, carry=("genre",), unique=True), "song-terms")
     rows = songs.select("song_id", "genre")
     judged = []
     for k in range(folds):
