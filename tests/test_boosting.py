@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from genrecast.operators.boosting import fit_boosted_trees
+from genrecast.operators import boosting
+from genrecast.operators.boosting import Bins, Block, Split, fit_boosted_trees
 
 
 def _rows(spark):
@@ -40,3 +42,18 @@ def test_trees_do_not_depend_on_partitions_and_keep_to_their_slots(spark):
     few = fit_boosted_trees(rows, gbt, 3, slots=[[50, 3], [], [52]])
     assert set(few[0].featureImportances.indices) <= {3, 50} and set(few[2].featureImportances.indices) == {52}
     assert few[1].totalNumNodes == 3
+
+
+def test_only_the_lighter_side_of_a_node_is_added_up():
+    bins = Bins(np.array([0, 1]), np.ones(2), np.full(2, 0.5), np.array([1, 2]))
+    # Rows 0 to 3 have slot 1, row 0 also slot 0; every row is in the last bin.
+    block = Block(
+        np.array([0, 0, 1, 1]), np.ones(4), np.array([0, 1, 5, 9]), np.array([0, 0, 1, 2, 3, 0, 1, 2, 3]),
+        np.array([0, 3, 5, 7, 9]), np.array([0, 1, 2, 1, 2, 1, 2, 1, 2]), np.zeros((1, 4)),
+    )
+    whole = dict(boosting._complete(boosting._sums(block, [{}], [[1]], False, bins), [[1]], bins))
+    tree = {1: Split(4, 0, 0, 0.1), 2: Split(3, -1), 3: Split(1, 1)}
+    lighter = list(boosting._sums(block, [tree], [[3]], False, bins))
+    assert len(lighter[0][1][0]) == 3  # the bins of row 0 alone
+    (_, both), = boosting._complete([*whole.items(), *lighter], [[3]], bins)
+    assert both[3].tolist() == [[1, 1, 1], [1, 1, 1]] and both[2].tolist() == [[0, 3, 3], [0, -1, -1]]
