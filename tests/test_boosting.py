@@ -51,6 +51,8 @@ def test_only_the_lighter_side_of_a_node_is_added_up():
         np.array([0, 0, 1, 1]), np.ones(4), np.array([0, 1, 5, 9]), np.array([0, 0, 1, 2, 3, 0, 1, 2, 3]),
         np.array([0, 3, 5, 7, 9]), np.array([0, 1, 2, 1, 2, 1, 2, 1, 2]), np.zeros((1, 4)),
     )
+    first, second = boosting._sums(block, [{}, {}], [[1], [1]], False, bins)
+    assert first[1][1] is second[1][1]  # the weights of all rows are added up once for all classes
     whole = dict(boosting._complete(boosting._sums(block, [{}], [[1]], False, bins), [[1]], bins))
     tree = {1: Split(4, 0, 0, 0.1), 2: Split(3, -1), 3: Split(1, 1)}
     lighter = list(boosting._sums(block, [tree], [[3]], False, bins))
