@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import subprocess
+import sys
 
 import numpy as np
 from pyspark.ml.classification import GBTClassifier
@@ -59,3 +61,8 @@ def test_only_the_lighter_side_of_a_node_is_added_up():
     assert len(lighter[0][1][0]) == 3  # the bins of row 0 alone
     (_, both), = boosting._complete([*whole.items(), *lighter], [[3]], bins)
     assert both[3].tolist() == [[1, 1, 1], [1, 1, 1]] and both[2].tolist() == [[0, 3, 3], [0, -1, -1]]
+
+
+def test_tree_tasks_do_not_import_mllib():
+    code = "import sys, genrecast.operators.tree_blocks; print('pyspark.ml' in sys.modules)"
+    assert subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True).stdout.split() == ["False"]
