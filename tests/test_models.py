@@ -181,3 +181,7 @@ def test_class_weights_change_the_trees(spark, sf_small, fitted):
     assert modeling.train_weighted_gbt(spark, sf_small).count() == fitted.test_vectors().count()
     trees = lambda model: [m.toDebugString.split("\n", 1)[1] for m in model.models]
     assert trees(fitted.weighted_gbt) != trees(fitted.gbt)
+
+
+def test_regression_adds_up_gradients_in_large_blocks(spark, sf_small):
+    assert trained(spark, sf_small).lr.getMaxBlockSizeInMB() == 16.0
